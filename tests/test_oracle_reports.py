@@ -32,3 +32,11 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     actual = [tuple(r) for r in job(spark, sf001).collect()]
     expected = duck(sf001, sql)
     assert same_rows(actual, expected), diff(actual, expected)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    odd = f"{data_root}/odd"
+    actual = [tuple(r) for r in job(spark, odd).collect()]
+    expected = duck(odd, sql)
+    assert same_rows(actual, expected), diff(actual, expected)

@@ -29,6 +29,7 @@ from podium.operators.points import (
     scatter_points as points_of,
 )
 from podium.operators.ranking import top_k_with_ties
+from podium.session import ship_library
 from podium.sources.tables import scan_table
 
 FACT = "tournaments_fact"
@@ -351,6 +352,7 @@ def canonical_performance_report(spark: SparkSession, root: str) -> DataFrame:
     then used as the group key; labels are therefore unique.
     """
     fact, dim = _fact_dim(spark, root)
+    ship_library(spark)
     canonical = dim.select("deck_id", canonical_name(F.col("deck")).alias("_canonical"))
     return S.performance_report(fact, canonical, name="_canonical", label=F.col(S.NAME))
 

@@ -43,13 +43,22 @@ def lower_label(name: str | Column) -> Column:
     return F.lower(col_of(name))
 
 
+# Characters Python's str.strip() treats as white space; handles are stripped
+# of these at both ends (Spark's two-argument trim removes any of them).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trimmed_identity(handle: str | Column) -> Column:
     """Handle stripped of surrounding white space and lower-cased.
 
     Empty results become null so that callers can drop them with one
     ``isNotNull`` test.
     """
-    stripped = F.regexp_replace(col_of(handle), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    stripped = F.trim(col_of(handle), F.lit(WHITE_SPACE))
     return F.when(F.length(stripped) > 0, F.lower(stripped))
 
 

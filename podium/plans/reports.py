@@ -130,8 +130,12 @@ def quadrant_thresholds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scatter_points(spark: SparkSession, root: str) -> DataFrame:
-    """Bubble-chart points of the report: series, colour, x, y, size and tooltip."""
-    return points_of(performance_report(spark, root))
+    """Bubble-chart points of the report: series, colour, x, y, size and tooltip.
+
+    Point order carries no meaning, so the report's global sort is skipped.
+    """
+    fact, dim = _fact_dim(spark, root)
+    return points_of(S.performance_report(fact, dim, ordered=False))
 
 
 def category_members(spark: SparkSession, root: str, category: str = HIDDEN_GEMS) -> DataFrame:

@@ -140,3 +140,46 @@ def name_components(registry: list[dict]) -> list[tuple]:
         for i in member_ids:
             out.append((i, member_ids[0], len(member_ids), names))
     return out
+
+
+def bradley_terry(pairs: list[tuple], tolerance: float = 1e-12) -> dict:
+    """Plain numpy fit: pairs are (a, b, a_above, b_above); returns {entity: (rating, comparisons, wins)}.
+
+    Uses the same likelihood (one win and one loss against a pseudo-entity of
+    strength 1 each) and iterates Newman's update with an exact rescale.
+    """
+    import numpy as np
+
+    names = sorted({p[0] for p in pairs if p[2] + p[3] > 0} | {p[1] for p in pairs if p[2] + p[3] > 0})
+    idx = {n: k for k, n in enumerate(names)}
+    ii, jj, wij, wji = [], [], [], []
+    for a, b, aa, bb in pairs:
+        if aa + bb == 0:
+            continue
+        ii += [idx[a], idx[b]]
+        jj += [idx[b], idx[a]]
+        wij += [aa, bb]
+        wji += [bb, aa]
+    ii, jj = np.array(ii), np.array(jj)
+    wij, wji = np.array(wij, float), np.array(wji, float)
+    size = len(names)
+    s = np.ones(size)
+    while True:
+        num = np.bincount(ii, wij * s[jj] / (s[ii] + s[jj]), size) + 1 / (s + 1)
+        den = np.bincount(ii, wji / (s[ii] + s[jj]), size) + 1 / (s + 1)
+        new = num / den
+        u = 0.0
+        for _ in range(100):
+            x = np.exp(u) * new
+            step = np.sum((1 - x) / (1 + x)) / np.sum(-2 * x / (1 + x) ** 2)
+            u -= step
+            if abs(step) < 1e-15:
+                break
+        new = new * np.exp(u)
+        moved = np.max(np.abs(np.log(new / s)))
+        s = new
+        if moved < tolerance:
+            break
+    comparisons = np.bincount(ii, wij + wji, size)
+    wins = np.bincount(ii, wij, size)
+    return {n: (float(np.log(s[k])), int(comparisons[k]), int(wins[k])) for n, k in idx.items()}

@@ -150,14 +150,13 @@ def classify(
     """Add the quadrant of each row, using the unrounded mean count of its segment.
 
     The mean is an aggregate of the statistics themselves (one row per
-    segment), joined back: a one-row broadcast without segments, and a join
-    on the segment keys (null-safe; sized by adaptive execution) with them.
+    segment): a scalar subquery without segments, and a join on the segment
+    keys (null-safe; sized by adaptive execution) with them.
     The statistics are read twice, so pass materialised statistics (see
     ``materialize``) to avoid computing them from the fact twice.
     """
     if not segments:
-        mean = stats.agg(F.avg("appearances").alias(MEAN))
-        with_mean = stats.crossJoin(F.broadcast(mean))
+        with_mean = stats.withColumn(MEAN, stats.agg(F.avg("appearances")).scalar())
     else:
         means = stats.groupBy(*segments).agg(F.avg("appearances").alias(MEAN))
         s, m = stats.alias("s"), means.alias("m")

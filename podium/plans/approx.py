@@ -109,8 +109,6 @@ def approx_heavy_hitter_decks(spark: SparkSession, root: str, min_share: float =
     fact, dim = scan_table(spark, root, FACT), scan_table(spark, root, DIM)
     per_id = fact.where(F.col("deck_id").isNotNull()).groupBy("deck_id").agg(F.count(F.lit(1)).alias("_n"))
     per_label = per_id.join(_label_names(dim), on="deck_id").groupBy("label").agg(F.sum("_n").alias("_n"))
-    total = per_label.agg(F.sum("_n").alias("_total"))
-    shares = per_label.crossJoin(F.broadcast(total)).select(
-        "label", (F.col("_n") / F.col("_total")).alias("share_estimate")
-    )
+    total = per_label.agg(F.sum("_n")).scalar()
+    shares = per_label.select("label", (F.col("_n") / total).alias("share_estimate"))
     return shares.where(F.col("share_estimate") >= min_share)

@@ -99,12 +99,10 @@ def top_decks_by_appearances(spark: SparkSession, root: str, k: int = 20) -> Dat
     fact = scan_table(spark, root, FACT)
     dim = scan_table(spark, root, DIM).where(F.col("deck").isNotNull())
     counts = _labelled_counts(fact, dim, [], {"appearances": F.count(F.lit(1))})
-    total = counts.agg(F.sum("appearances").alias("_total"))
+    total = counts.agg(F.sum("appearances")).scalar()
     ranked = top_k_with_ties(counts, "appearances", k)
-    return (
-        ranked.crossJoin(F.broadcast(total))
-        .select("label", "appearances", (F.col("appearances") / F.col("_total")).alias("share"), "rank")
-        .orderBy("rank", "label")
+    return ranked.select("label", "appearances", (F.col("appearances") / total).alias("share"), "rank").orderBy(
+        "rank", "label"
     )
 
 

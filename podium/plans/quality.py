@@ -57,13 +57,14 @@ def fact_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     def orphans(key: str, registry: DataFrame, alias: str) -> DataFrame:
         per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
         missing = per_key.join(registry.select(key).distinct(), on=key, how="left_anti")
-        return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias(alias))
-
-    distinct_rows = fact.select(*FACT_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    one_row = (
-        basic.crossJoin(orphans("deck_id", t[DIM], "orphan_deck_id"))
-        .crossJoin(orphans("tournament_id", t[EVENTS], "orphan_tournament_id"))
-        .crossJoin(distinct_rows)
+        return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long")).scalar().alias(alias)
+
+    distinct_rows = fact.select(*FACT_COLUMNS).distinct().agg(F.count(F.lit(1))).scalar()
+    one_row = basic.select(
+        "*",
+        orphans("deck_id", t[DIM], "orphan_deck_id"),
+        orphans("tournament_id", t[EVENTS], "orphan_tournament_id"),
+        distinct_rows.alias("_distinct"),
     )
     return one_row.select(
         "total_rows", "null_deck_id", "orphan_deck_id", "null_position", "nonpositive_position", "null_date",

@@ -17,10 +17,15 @@ from pyspark.sql import SparkSession
 
 # Settings a report job wants at any scale: adaptive execution re-plans joins
 # from runtime sizes, coalesces small shuffle partitions and splits skewed ones.
+# Shuffle partitions are sized by adaptive execution towards the advisory size,
+# so the same job suits a small store and a very large one; scans split files
+# into 256 MB pieces.
 SCALE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -79,15 +84,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
+    """Make this package importable in local-mode Python workers (once per application).
 
-    Jobs with Pandas UDFs need the package on the executors. Clusters usually
-    install it or pass it with ``--py-files``; this does the same at run time
-    by zipping the package on the driver and handing it to ``addPyFile``,
-    which distributes it to every executor.
+    Jobs with Pandas UDFs need the package on the executors. On a cluster it is
+    installed on the nodes or passed with ``--py-files`` when the application
+    is submitted, so nothing is done here. In local mode the workers are
+    processes on this machine that may start in another working directory;
+    the package is zipped and handed to ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="podium-lib-"), "podium.zip")

@@ -55,9 +55,11 @@ def refreshed_results(fact: DataFrame, feed: DataFrame) -> tuple[DataFrame, Data
 
     Returns ``(results, quarantine)``. Stored rows of events without a chosen
     message stay as they are (rows with a null event id never match and are
-    passed through without entering the anti-join).
+    passed through without entering the anti-join). The feed is validated
+    once and checkpointed, since both outputs read the validation.
     """
-    messages = FD.parsed_messages(feed)
+    checked = S.materialize(FD.with_fault(feed))
+    messages = FD.parsed_messages(checked, checked=True)
     chosen = FD.latest_revisions(messages).select("tournament_id", "message_id")
     picked = messages.join(chosen.select("message_id"), on="message_id", how="left_semi")
     fresh = FD.result_rows(FD.standings_entries(picked))
@@ -67,7 +69,7 @@ def refreshed_results(fact: DataFrame, feed: DataFrame) -> tuple[DataFrame, Data
         )
     )
     typed = fresh.select(*[F.col(f.name).cast(f.dataType) for f in fact.select(*FACT_COLUMNS).schema.fields])
-    quarantine = FD.with_fault(feed).where(F.col("reason").isNotNull()).select(
+    quarantine = checked.where(F.col("reason").isNotNull()).select(
         "message_id", "tournament_id", "received_at", "reason"
     )
     return kept.select(*FACT_COLUMNS).unionByName(typed), quarantine

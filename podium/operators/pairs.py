@@ -80,25 +80,28 @@ def directed_comparisons(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _rescale_exponent(strengths: DataFrame, tolerance: float = 1e-14) -> float:
-    """log c maximising the pseudo-entity likelihood of ``c * s``.
+def _rescale(raw: DataFrame, tolerance: float = 1e-14) -> tuple[float, float | None]:
+    """Scale exponent for the new strengths, and the largest log move it implies.
 
     Real comparisons depend only on strength ratios, so the overall scale is
-    set by the pseudo games alone: the root of ``sum_i (1 - c s_i) / (1 + c s_i)``
-    in ``u = log c``, found by Newton steps that each read one aggregate.
+    set by the pseudo games alone: ``u = log c`` is the root of
+    ``sum_i (1 - c s_i) / (1 + c s_i)``, found by Newton steps that each read
+    one aggregate of ``raw`` (columns ``s`` new, ``s_i`` old). The largest
+    ``|log(c s / s_i)|`` is read in the same passes.
     """
     u = 0.0
     while True:
-        x = F.exp(F.lit(u)) * F.col("s")
-        f, df = strengths.agg(
-            F.sum((1 - x) / (1 + x)).alias("f"), F.sum(-2 * x / ((1 + x) * (1 + x))).alias("df")
+        c = F.exp(F.lit(u))
+        x = c * F.col("s")
+        f, df, moved = raw.agg(
+            F.sum((1 - x) / (1 + x)),
+            F.sum(-2 * x / ((1 + x) * (1 + x))),
+            F.max(F.abs(F.log(x / F.col("s_i")))),
         ).first()
-        if not df:
-            return u
-        step = f / df
-        u -= step
+        step = f / df if df else 0.0
         if abs(step) <= tolerance:
-            return u
+            return u, moved
+        u -= step
 
 
 def bradley_terry(comparisons: DataFrame, work: str, tolerance: float = 1e-10) -> DataFrame:
@@ -113,9 +116,9 @@ def bradley_terry(comparisons: DataFrame, work: str, tolerance: float = 1e-10) -
     games included, then moves all strengths by the common factor that is
     optimal for the pseudo games (the one direction the update barely
     corrects). The maximum is unique, so iterating until no log strength
-    moves by more than ``tolerance`` finds it; this takes a few dozen steps.
-    Strengths are written to ``work`` each step, which bounds lineage and
-    keeps planning cheap however many steps are taken.
+    moves by more than ``tolerance`` finds it, in a few dozen steps. Each
+    step writes the updated strengths to ``work`` once, which bounds lineage
+    and keeps planning cheap however many steps are taken.
     """
     spark = comparisons.sparkSession
     edges_path, totals_path = f"{work}/edges", f"{work}/totals"
@@ -143,21 +146,14 @@ def bradley_terry(comparisons: DataFrame, work: str, tolerance: float = 1e-10) -
             )
         )
         pseudo = F.lit(1.0) / (F.col("s_i") + 1.0)
-        raw_path = f"{work}/raw-{step_no}"
+        raw_path = f"{work}/step-{step_no}"
         si.join(sums, on="i", how="left").select(
             "i", "s_i",
             ((F.coalesce("_num", F.lit(0.0)) + pseudo) / (F.coalesce("_den", F.lit(0.0)) + pseudo)).alias("s"),
         ).write.mode("overwrite").parquet(raw_path)
         raw = spark.read.parquet(raw_path)
-        u = _rescale_exponent(raw)
-        next_path = f"{work}/strengths-{step_no}"
-        raw.select(
-            "i", (F.col("s") * F.exp(F.lit(u))).alias("s"),
-            F.abs(F.log(F.col("s") * F.exp(F.lit(u)) / F.col("s_i"))).alias("_move"),
-        ).write.mode("overwrite").parquet(next_path)
-        written = spark.read.parquet(next_path)
-        moved = written.agg(F.max("_move")).first()[0]
-        strengths = written.select("i", "s")
+        u, moved = _rescale(raw)
+        strengths = raw.select("i", (F.col("s") * F.exp(F.lit(u))).alias("s"))
         if moved is None or moved <= tolerance:
             break
     return strengths.join(totals, on="i").select("i", F.log("s").alias("rating"), "comparisons", "wins")

@@ -91,3 +91,27 @@ def test_report_stream_resumes_from_checkpoint_without_double_counting(spark, sf
     final = _rows(J.run_performance_report(spark, str(store_dir), checkpoint, sink))
     expected = duck(sf001, R.PERFORMANCE_REPORT_SQL)
     assert same_rows(final, expected), diff(final, expected)
+
+
+def test_feed_stream_resumes_and_ignores_redeliveries(spark, sf001, tmp_path):
+    store_dir = tmp_path / "store"
+    table = str(store_dir / "standings_feed.parquet")
+    feed = spark.read.parquet(f"{sf001}/standings_feed.parquet")
+    cut = feed.approxQuantile("message_id", [0.5], 0.0)[0]
+    first = feed.where(F.col("message_id") <= cut)
+    # A made-up redelivery: an early message sent again under a new message id.
+    top_id = feed.agg(F.max("message_id")).first()[0]
+    copy = first.orderBy("message_id").limit(1).withColumn("message_id", F.lit(top_id + 1).cast("long"))
+    second = feed.where(F.col("message_id") > cut).unionByName(copy)
+    checkpoint, sink, quarantine = str(tmp_path / "ckpt"), str(tmp_path / "sink"), str(tmp_path / "quarantine")
+
+    first.coalesce(1).write.mode("append").parquet(table)
+    J.run_feed_ingest(spark, str(store_dir), checkpoint, sink, quarantine)
+    second.coalesce(1).write.mode("append").parquet(table)
+    final = _rows(J.run_feed_ingest(spark, str(store_dir), checkpoint, sink, quarantine))
+
+    messages = brute.rows(sf001, "standings_feed")
+    expected = brute.refreshed_fact([], messages)
+    assert same_rows(final, expected), diff(final, expected)
+    bad = [m for m in messages if brute.fault(m["payload"]) is not None]
+    assert spark.read.parquet(quarantine).count() == len(bad)

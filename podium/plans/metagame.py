@@ -181,3 +181,49 @@ def deck_activity_months(spark: SparkSession, root: str) -> DataFrame:
     )
     span = F.months_between("last_month", "first_month").cast("int") + 1
     return per_label.select("label", "first_month", "last_month", "active_months", span.alias("span_months"))
+
+
+FIELD_SIZE_CONVERSION_SQL = """
+WITH sized AS (
+  SELECT tournament_id, count(*) AS field, count(*) FILTER (WHERE position <= 4) AS top4
+  FROM tournaments_fact WHERE tournament_id IS NOT NULL GROUP BY 1
+), bucketed AS (
+  SELECT *, CASE WHEN field <= 8 THEN 8 WHEN field <= 16 THEN 16 WHEN field <= 32 THEN 32
+                 WHEN field <= 64 THEN 64 WHEN field <= 128 THEN 128 ELSE NULL END AS field_up_to
+  FROM sized
+)
+SELECT field_up_to, count(*) AS events, sum(field)::BIGINT AS results, sum(top4)::BIGINT AS top4_finishes,
+       sum(top4) / sum(field) AS top4_share, avg(4.0 / field)::DOUBLE AS even_share
+FROM bucketed GROUP BY 1
+"""
+
+# Upper bounds of the field-size buckets (reported results per event); larger
+# fields fall in an open last bucket with a null bound.
+FIELD_BUCKETS = [8, 16, 32, 64, 128]
+
+
+def field_size_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """How often a result is a top-4 finish, by the size of the event's reported field.
+
+    A top-4 finish is much easier in an eight-player event than in a hundred-
+    player one, so this is the baseline against which the report's rates are
+    read. ``even_share`` is the mean of 4 / field over the bucket's events,
+    the share every deck would get if finishing places were random. Events
+    are reduced to one row each first; buckets are a handful of rows.
+    """
+    fact = scan_table(spark, root, FACT).where(F.col("tournament_id").isNotNull())
+    events = fact.groupBy("tournament_id").agg(
+        F.count(F.lit(1)).alias("field"), F.count_if(F.col("position") <= 4).alias("top4")
+    )
+    bucket = None
+    for bound in reversed(FIELD_BUCKETS):
+        bucket = F.when(F.col("field") <= bound, F.lit(bound)) if bucket is None else F.when(
+            F.col("field") <= bound, F.lit(bound)
+        ).otherwise(bucket)
+    return events.groupBy(bucket.alias("field_up_to")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("field").alias("results"),
+        F.sum("top4").alias("top4_finishes"),
+        (F.sum("top4") / F.sum("field")).alias("top4_share"),
+        F.avg(F.lit(4.0) / F.col("field")).alias("even_share"),
+    )

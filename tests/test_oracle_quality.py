@@ -15,6 +15,7 @@ CASES = [
     (M.top4_composition, M.TOP4_COMPOSITION_SQL),
     (M.deck_match_records, M.DECK_MATCH_RECORDS_SQL),
     (M.deck_activity_months, M.DECK_ACTIVITY_MONTHS_SQL),
+    (M.field_size_conversion, M.FIELD_SIZE_CONVERSION_SQL),
     (Q.fact_quality_audit, Q.FACT_QUALITY_AUDIT_SQL),
     (Q.orphan_results, Q.ORPHAN_RESULTS_SQL),
     (Q.duplicate_result_rows, Q.DUPLICATE_RESULT_ROWS_SQL),

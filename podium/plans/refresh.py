@@ -30,6 +30,9 @@ from podium.sources import store
 from podium.sources.tables import scan_table
 
 STATE_SCHEMA = "deck_id bigint, _n bigint, _k bigint, _first date, _last date"
+# Bumped whenever STATE_SCHEMA or the commit metadata change, so that a new
+# layout never reads state written by an older one.
+STATE_VERSION = 1
 
 
 def _merge(parts: list[DataFrame]) -> DataFrame:
@@ -89,9 +92,13 @@ def refresh_report(
 
 
 def incremental_report_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental run over the store's results; state persists between calls."""
+    """One incremental run over the store's results.
+
+    State and progress live under the shared folder, keyed by the store path,
+    so they persist between calls and across application restarts.
+    """
     key = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-    base = work_dir(spark, "incremental_report", key)
+    base = work_dir(spark, "incremental_report", f"state-v{STATE_VERSION}", key)
     fact = scan_table(spark, root, "tournaments_fact")
     dim = scan_table(spark, root, "decks_dim")
     return refresh_report(fact, dim, f"{base}/state", f"{base}/performance_report")

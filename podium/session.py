@@ -65,13 +65,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (``spark.checkpoint.dir``).
+
+    Spark keeps RDD checkpoints in a per-application sub-folder of it; state
+    that must outlive one application (incremental refresh progress) lives
+    directly under the configured folder instead.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    return configured.rstrip("/") if configured else checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A folder under the shared checkpoint root for published tables and state.
+    """A folder under the shared folder for published tables and state.
 
     With ``fresh=True`` a new unique sub-folder is returned, so that two runs
-    never share output.
+    never share output; without it the same path is returned to every
+    application, which is what persistent state needs.
     """
-    root = checkpoint_root(spark)
+    checkpoint_root(spark)
+    root = shared_root(spark)
     path = "/".join([root, "podium", *parts])
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from podium.operators import stats as S
 
+# Made-up deck names, with case, space and accent variants and a null.
 NAMES = ["Alpha", "ALPHA", "alpha ", "Beta", "Gamma", "Ämber", "Ämber", None]
 fact_rows = st.lists(
     st.tuples(

@@ -124,3 +124,42 @@ def connected_ids(registry: DataFrame, checkpoint_every: int = 1) -> DataFrame:
         .join(names, on="cluster_id", how="left")
         .select("deck_id", "cluster_id", "cluster_ids", F.coalesce("names", F.lit(0)).cast("long").alias("names"))
     )
+
+
+def names_as_of(keys: DataFrame, registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The deck name in effect at the end of each key's event day (an as-of join).
+
+    ``keys`` holds ``deck_id, date`` plus any payload columns. The winning
+    change is the latest one (by changed_at, then change_id) before the day
+    after ``date``: an insert or update gives its name, a delete drops the
+    key. Keys of decks with no change by then take every registry row of
+    their id, as the report does.
+
+    Keys and changes of one deck are merged into one time line and the last
+    change seen is carried forward with a window per deck id; a deck's time
+    line holds its distinct event days plus its changes, however many results
+    it has.
+    """
+    payload = [c for c in keys.columns if c not in ("deck_id", "date")]
+    cutoff = F.date_add("date", 1).cast("timestamp")
+    events = keys.select(
+        "deck_id", "date", *payload,
+        cutoff.alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_cid"),
+        F.lit(None).cast("struct<op:string,deck:string>").alias("_change"),
+    )
+    log = changes.select(
+        "deck_id", F.lit(None).cast("date").alias("date"),
+        *[F.lit(None).cast(keys.schema[c].dataType).alias(c) for c in payload],
+        F.col("changed_at").cast("timestamp").alias("_t"), F.lit(1).alias("_kind"), F.col("change_id").alias("_cid"),
+        F.struct(normalised_op().alias("op"), "deck").alias("_change"),
+    )
+    line = Window.partitionBy("deck_id").orderBy("_t", "_kind", "_cid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.unionByName(log).withColumn("_last", F.last("_change", ignorenulls=True).over(line))
+    resolved = carried.where(F.col("_kind") == 0)
+    changed = resolved.where(F.col("_last").isNotNull() & F.col("_last.op").isin(INSERT, UPDATE)).select(
+        "deck_id", "date", *payload, F.col("_last.deck").alias("deck")
+    )
+    unchanged = resolved.where(F.col("_last").isNull()).select("deck_id", "date", *payload).join(
+        registry.select("deck_id", "deck"), on="deck_id", how="inner"
+    )
+    return changed.unionByName(unchanged)

@@ -510,3 +510,60 @@ def top_decks_by_rate(spark: SparkSession, root: str, k: int = 10, min_appearanc
     return ranked.select("label", "appearances", "top_count", "top_rate", "category", "rank").orderBy(
         "rank", F.desc("appearances")
     )
+
+
+POINT_IN_TIME_REPORT_SQL = """
+WITH keys AS (
+  SELECT deck_id, date, count(*) AS n, count(*) FILTER (WHERE position <= 4) AS k
+  FROM tournaments_fact WHERE deck_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT k.deck_id, k.date, k.n, k.k, lower(trim(c.op)) AS op, c.deck,
+         row_number() OVER (PARTITION BY k.deck_id, k.date ORDER BY c.changed_at DESC, c.change_id DESC) AS rn
+  FROM keys k JOIN deck_changes c ON c.deck_id = k.deck_id AND c.changed_at < CAST(k.date + 1 AS TIMESTAMP)
+), named AS (
+  SELECT deck AS name, date, n, k FROM ranked WHERE rn = 1 AND op IN ('insert', 'update')
+  UNION ALL
+  SELECT d.deck, k.date, k.n, k.k FROM keys k JOIN decks_dim d ON d.deck_id = k.deck_id
+  WHERE NOT EXISTS (SELECT 1 FROM ranked r WHERE r.deck_id = k.deck_id AND r.date = k.date)
+), stats AS (
+  SELECT name, lower(name) AS label, sum(n)::BIGINT AS appearances, sum(k)::BIGINT AS top_count,
+         min(date) AS first_seen, max(date) AS last_seen
+  FROM named GROUP BY name HAVING sum(n) >= 2
+), rated AS (
+  SELECT *, CAST((20000 * top_count + appearances) // (2 * appearances) AS DOUBLE) / 100 AS top_rate FROM stats
+), m AS (SELECT avg(appearances) AS mean FROM rated)
+SELECT label, appearances, top_count, top_rate, first_seen, last_seen,
+  CASE WHEN top_rate >= 50 AND appearances >= m.mean THEN 'TOPPERS'
+       WHEN top_rate >= 50 THEN 'HIDDEN GEMS'
+       WHEN appearances >= m.mean THEN 'QUERIDINHOS DOS FÃS'
+       ELSE 'CRINGES' END AS category
+FROM rated, m
+"""
+
+
+def point_in_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report with each result credited to the deck name in effect on its event date.
+
+    Renames and deletes from the change log apply from the moment they take
+    effect, so a deck renamed last month keeps its old name for older
+    results; results dated after a deck's deletion drop. Dated results only.
+    Results are reduced to totals per (deck id, date) before the as-of step.
+    """
+    from podium.operators.registry import names_as_of
+
+    fact, dim = _fact_dim(spark, root)
+    changes = scan_table(spark, root, "deck_changes")
+    keys = (
+        fact.where(F.col("deck_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("deck_id", "date")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("position") <= 4).alias("_k"))
+    )
+    named = names_as_of(keys, dim, changes)
+    grouped = named.groupBy(F.col("deck").alias(S.NAME)).agg(
+        F.sum("_n").alias("appearances"),
+        F.sum("_k").alias("top_count"),
+        F.min("date").alias("first_seen"),
+        F.max("date").alias("last_seen"),
+    )
+    stats = S.materialize(S.finish_stats(grouped))
+    return S.report_order(S.classify(stats)).select(*S.REPORT_COLUMNS)

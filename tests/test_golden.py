@@ -155,3 +155,25 @@ def test_report_plan_reads_only_needed_columns_and_stays_in_the_jvm(spark, sf001
     assert "ReadSchema: struct<deck_id:bigint,position:int,date:date>" in plan
     assert "ReadSchema: struct<deck_id:bigint,deck:string>" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_names_as_of_event_day(spark):
+    from podium.operators.registry import names_as_of
+
+    ts = dt.datetime
+    # Made-up registry and change log: deck 1 renamed on 2024-01-10 (two changes
+    # at the same instant, the larger change id wins), deck 2 deleted at the
+    # first instant of 2024-01-06, deck 3 never changed and registered twice.
+    registry = spark.createDataFrame([(1, "Old"), (2, "Gone"), (3, "Same"), (3, "Same")], DIM_SCHEMA)
+    changes = spark.createDataFrame(
+        [(10, 1, "New?", "update", ts(2024, 1, 10, 12)), (11, 1, "New", " UPDATE ", ts(2024, 1, 10, 12)),
+         (12, 2, None, "delete", ts(2024, 1, 6, 0))],
+        "change_id long, deck_id long, deck string, op string, changed_at timestamp",
+    )
+    keys = spark.createDataFrame(
+        [(1, d(9), 1), (1, d(10), 2), (2, d(5), 3), (2, d(6), 4), (3, d(1), 5)],
+        "deck_id long, date date, n int",
+    )
+    got = sorted(tuple(r) for r in names_as_of(keys, registry, changes).select("deck_id", "date", "n", "deck").collect())
+    assert got == [(1, d(9), 1, "Old"), (1, d(10), 2, "New"), (2, d(5), 3, "Gone"),
+                   (3, d(1), 5, "Same"), (3, d(1), 5, "Same")]

@@ -24,6 +24,7 @@ CASES = [
     (R.player_deck_report, R.PLAYER_DECK_REPORT_SQL),
     (R.quadrant_transitions, R.QUADRANT_TRANSITIONS_SQL),
     (R.top_decks_by_rate, R.TOP_DECKS_BY_RATE_SQL),
+    (R.point_in_time_report, R.POINT_IN_TIME_REPORT_SQL),
 ]
 
 

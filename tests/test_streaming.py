@@ -115,3 +115,13 @@ def test_feed_stream_resumes_and_ignores_redeliveries(spark, sf001, tmp_path):
     assert same_rows(final, expected), diff(final, expected)
     bad = [m for m in messages if brute.fault(m["payload"]) is not None]
     assert spark.read.parquet(quarantine).count() == len(bad)
+
+
+def test_daily_appearances_route_late_rows_to_the_side_table(spark, sf001, tmp_path):
+    checkpoint, sink, late = str(tmp_path / "ckpt"), str(tmp_path / "daily"), str(tmp_path / "late")
+    J.run_daily_appearances(spark, sf001, checkpoint, sink, late)
+    expected = duck(sf001, """
+        SELECT count(*) FROM tournaments_fact
+        WHERE date IS NOT NULL AND loaded_at > date + INTERVAL 31 DAY""")[0][0]
+    assert expected > 0
+    assert spark.read.parquet(late).count() == expected

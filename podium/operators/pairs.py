@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def event_profiles(counts: DataFrame, entity: str) -> DataFrame:
     """Per (event, entity): total rows and the sorted (position, rows) histogram.
 

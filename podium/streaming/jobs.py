@@ -128,8 +128,10 @@ def run_daily_appearances(
     fact_schema = scan_table(spark, root, FACT).schema
     labels = scan_table(spark, root, DIM).select("deck_id", lower_label("deck").alias("label"))
     rows = stream_table(spark, root, FACT, fact_schema).where(F.col("date").isNotNull())
-    deadline = F.col("date").cast("timestamp") + F.expr(f"INTERVAL {LATE_AFTER}")
-    flagged = rows.withColumn("_late", F.col("loaded_at").cast("timestamp") > deadline)
+    # Load times are UTC wall-clock times; comparing them without a time zone
+    # keeps the rule independent of the session's zone.
+    deadline = F.col("date").cast("timestamp_ntz") + F.expr(f"INTERVAL {LATE_AFTER}")
+    flagged = rows.withColumn("_late", F.col("loaded_at").cast("timestamp_ntz") > deadline)
 
     late = flagged.where(F.col("_late")).drop("_late")
     _run(

@@ -23,14 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def event_profiles(counts: DataFrame, entity: str) -> DataFrame:
-    """Per (event, entity): total rows and the sorted (position, rows) histogram.
+def event_profiles(counts: DataFrame, entity: str, segments: list[str] | None = None) -> DataFrame:
+    """Per (segments, event, entity): total rows and the sorted (position, rows) histogram.
 
-    ``counts`` holds ``tournament_id, <entity>, position, _rows`` — result rows
-    already reduced to counts per (event, entity, position).
+    ``counts`` holds ``tournament_id, <entity>, position, _rows`` (plus any
+    segment columns) — result rows already reduced to counts per (event,
+    entity, position).
     """
-    per_place = counts.groupBy("tournament_id", entity, "position").agg(F.sum("_rows").alias("c"))
-    return per_place.groupBy("tournament_id", entity).agg(
+    keys = [*(segments or []), "tournament_id", entity]
+    per_place = counts.groupBy(*keys, "position").agg(F.sum("_rows").alias("c"))
+    return per_place.groupBy(*keys).agg(
         F.sum("c").alias("rows"),
         F.array_sort(F.collect_list(F.struct("position", "c"))).alias("places"),
     )
@@ -44,25 +46,26 @@ def _pairs_where(left: str, right: str, relation: str) -> F.Column:
     )
 
 
-def pair_outcomes(counts: DataFrame, entity: str) -> DataFrame:
-    """Per entity pair (a < b): meetings, a above, b above, level.
+def pair_outcomes(counts: DataFrame, entity: str, segments: list[str] | None = None) -> DataFrame:
+    """Per (segments, entity pair a < b): meetings, a above, b above, level.
 
     ``counts`` (see ``event_profiles``) must cover only results with a
     non-null event, position and entity.
     """
-    profiles = event_profiles(counts, entity)
-    a = profiles.select("tournament_id", F.col(entity).alias("a"), F.col("rows").alias("a_rows"),
+    segments = list(segments or [])
+    profiles = event_profiles(counts, entity, segments)
+    a = profiles.select(*segments, "tournament_id", F.col(entity).alias("a"), F.col("rows").alias("a_rows"),
                         F.col("places").alias("a_places"))
-    b = profiles.select("tournament_id", F.col(entity).alias("b"), F.col("rows").alias("b_rows"),
+    b = profiles.select(*segments, "tournament_id", F.col(entity).alias("b"), F.col("rows").alias("b_rows"),
                         F.col("places").alias("b_places"))
-    met = a.join(b, on="tournament_id").where(F.col("a") < F.col("b"))
+    met = a.join(b, on=[*segments, "tournament_id"]).where(F.col("a") < F.col("b"))
     per_event = met.select(
-        "a", "b",
+        *segments, "a", "b",
         (F.col("a_rows") * F.col("b_rows")).alias("meetings"),
         _pairs_where("a_places", "b_places", ">").alias("a_above"),
         _pairs_where("a_places", "b_places", "=").alias("level"),
     )
-    return per_event.groupBy("a", "b").agg(
+    return per_event.groupBy(*segments, "a", "b").agg(
         F.sum("meetings").alias("meetings"),
         F.sum("a_above").alias("a_above"),
         F.sum(F.col("meetings") - F.col("a_above") - F.col("level")).alias("b_above"),
@@ -70,75 +73,102 @@ def pair_outcomes(counts: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def directed_comparisons(outcomes: DataFrame) -> DataFrame:
-    """Both directions of each pair: (i, j, comparisons n_ij, wins of i over j)."""
+def directed_comparisons(outcomes: DataFrame, segments: list[str] | None = None) -> DataFrame:
+    """Both directions of each pair: (segments, i, j, comparisons n_ij, wins of i over j)."""
+    segments = list(segments or [])
     decided = outcomes.where((F.col("a_above") + F.col("b_above")) > 0)
     n = F.col("a_above") + F.col("b_above")
-    return decided.select(F.col("a").alias("i"), F.col("b").alias("j"), n.alias("n"), F.col("a_above").alias("w")).unionByName(
-        decided.select(F.col("b").alias("i"), F.col("a").alias("j"), n.alias("n"), F.col("b_above").alias("w"))
-    )
-
-
-def _rescale(raw: DataFrame, tolerance: float = 1e-14) -> tuple[float, float | None]:
-    """Scale exponent for the new strengths, and the largest log move it implies.
-
-    Real comparisons depend only on strength ratios, so the overall scale is
-    set by the pseudo games alone: ``u = log c`` is the root of
-    ``sum_i (1 - c s_i) / (1 + c s_i)``, found by Newton steps that each read
-    one aggregate of ``raw`` (columns ``s`` new, ``s_i`` old). The largest
-    ``|log(c s / s_i)|`` is read in the same passes.
+    forward = decided.select(*segments, F.col("a").alias("i"), F.col("b").alias("j"), n.alias("n"),
+                             F.col("a_above").alias("w"))
+    backward = decided.select(*segments, F.col("b").alias("i"), F.col("a").alias("j"), n.alias("n"),
+                              F.col("b_above").alias("w"))
+    return forward.unionByName(backward)
+
+
+def _rescale(raw: DataFrame, segments: list[str], tolerance: float = 1e-14) -> tuple[DataFrame, float | None]:
+    """``raw`` with the scale exponent ``_u`` of its segment, and the largest log move.
+
+    Real comparisons depend only on strength ratios, so each segment's overall
+    scale is set by its pseudo games alone: ``u = log c`` is the root of
+    ``sum_i (1 - c s_i) / (1 + c s_i)`` over the segment, found by Newton steps
+    that each read one aggregate per segment of ``raw`` (columns ``s`` new,
+    ``s_i`` old). Only one number per segment (a calendar quarter, say)
+    reaches the driver per step.
     """
-    u = 0.0
+    spark = raw.sparkSession
+    schema = ", ".join([f"`{c}` {raw.schema[c].dataType.simpleString()}" for c in segments] + ["_u double"])
+    keys = raw.select(*segments).distinct().collect() if segments else [()]
+    exponents = {tuple(k): 0.0 for k in keys}
     while True:
-        c = F.exp(F.lit(u))
-        x = c * F.col("s")
-        f, df, moved = raw.agg(
-            F.sum((1 - x) / (1 + x)),
-            F.sum(-2 * x / ((1 + x) * (1 + x))),
-            F.max(F.abs(F.log(x / F.col("s_i")))),
-        ).first()
-        step = f / df if df else 0.0
-        if abs(step) <= tolerance:
-            return u, moved
-        u -= step
-
-
-def bradley_terry(comparisons: DataFrame, work: str, tolerance: float = 1e-10) -> DataFrame:
-    """Maximum-likelihood strengths from directed comparisons; returns (i, rating, comparisons, wins).
-
-    ``comparisons`` holds (i, j, n, w): n decided comparisons between i and j,
-    w of them won by i. ``rating`` is the natural log of the strength.
+        table = spark.createDataFrame([(*k, u) for k, u in exponents.items()], schema)
+        with_u = _with_exponent(raw, table, segments, exponents)
+        x = F.exp(F.col("_u")) * F.col("s")
+        rows = with_u.groupBy(*segments).agg(
+            F.sum((1 - x) / (1 + x)).alias("f"),
+            F.sum(-2 * x / ((1 + x) * (1 + x))).alias("df"),
+            F.max(F.abs(F.log(x / F.col("s_i")))).alias("moved"),
+        ).collect()
+        largest_step, moved = 0.0, None
+        for r in rows:
+            key = tuple(r[c] for c in segments)
+            step = r["f"] / r["df"] if r["df"] else 0.0
+            exponents[key] -= step
+            largest_step = max(largest_step, abs(step))
+            moved = r["moved"] if moved is None else max(moved, r["moved"])
+        if largest_step <= tolerance:
+            table = spark.createDataFrame([(*k, u) for k, u in exponents.items()], schema)
+            return _with_exponent(raw, table, segments, exponents), moved
+
+
+def _with_exponent(raw: DataFrame, table: DataFrame, segments: list[str], exponents: dict) -> DataFrame:
+    """``raw`` with its segment's scale exponent ``_u`` (a literal without segments)."""
+    if not segments:
+        return raw.withColumn("_u", F.lit(exponents[()]))
+    return raw.join(F.broadcast(table), on=segments, how="inner")
+
+
+def bradley_terry(
+    comparisons: DataFrame, work: str, tolerance: float = 1e-10, segments: list[str] | None = None
+) -> DataFrame:
+    """Maximum-likelihood strengths from directed comparisons; returns (segments, i, rating, comparisons, wins).
+
+    ``comparisons`` holds (segments..., i, j, n, w): n decided comparisons
+    between i and j, w of them won by i. Each segment (say, a calendar
+    quarter) is fitted on its own. ``rating`` is the natural log of the
+    strength.
 
     Each step applies Newman's fixed-point update (Newman, "Efficient
     computation of rankings from pairwise comparisons", JMLR 2023),
     ``s_i <- sum_j w_ij s_j/(s_i+s_j) / sum_j w_ji/(s_i+s_j)``, with the pseudo
-    games included, then moves all strengths by the common factor that is
-    optimal for the pseudo games (the one direction the update barely
+    games included, then moves each segment's strengths by the common factor
+    that is optimal for its pseudo games (the one direction the update barely
     corrects). The maximum is unique, so iterating until no log strength
     moves by more than ``tolerance`` finds it, in a few dozen steps. Each
     step writes the updated strengths to ``work`` once, which bounds lineage
     and keeps planning cheap however many steps are taken.
     """
+    segments = list(segments or [])
     spark = comparisons.sparkSession
     edges_path, totals_path = f"{work}/edges", f"{work}/totals"
     comparisons.select(
-        "i", "j", F.col("w").cast("double").alias("w_ij"), (F.col("n") - F.col("w")).cast("double").alias("w_ji")
+        *segments, "i", "j",
+        F.col("w").cast("double").alias("w_ij"), (F.col("n") - F.col("w")).cast("double").alias("w_ji"),
     ).write.mode("overwrite").parquet(edges_path)
     edges = spark.read.parquet(edges_path)
-    edges.groupBy("i").agg(
+    edges.groupBy(*segments, "i").agg(
         F.sum(F.col("w_ij") + F.col("w_ji")).cast("long").alias("comparisons"), F.sum("w_ij").cast("long").alias("wins")
     ).write.mode("overwrite").parquet(totals_path)
     totals = spark.read.parquet(totals_path)
-    strengths = totals.select("i", F.lit(1.0).alias("s"))
+    strengths = totals.select(*segments, "i", F.lit(1.0).alias("s"))
     step_no = 0
     while True:
         step_no += 1
-        sj = strengths.select(F.col("i").alias("j"), F.col("s").alias("s_j"))
-        si = strengths.select("i", F.col("s").alias("s_i"))
+        sj = strengths.select(*segments, F.col("i").alias("j"), F.col("s").alias("s_j"))
+        si = strengths.select(*segments, "i", F.col("s").alias("s_i"))
         pair_sum = F.col("s_i") + F.col("s_j")
         sums = (
-            edges.join(sj, on="j").join(si, on="i")
-            .groupBy("i")
+            edges.join(sj, on=[*segments, "j"]).join(si, on=[*segments, "i"])
+            .groupBy(*segments, "i")
             .agg(
                 F.sum(F.col("w_ij") * F.col("s_j") / pair_sum).alias("_num"),
                 F.sum(F.col("w_ji") / pair_sum).alias("_den"),
@@ -146,13 +176,15 @@ def bradley_terry(comparisons: DataFrame, work: str, tolerance: float = 1e-10) -
         )
         pseudo = F.lit(1.0) / (F.col("s_i") + 1.0)
         raw_path = f"{work}/step-{step_no}"
-        si.join(sums, on="i", how="left").select(
-            "i", "s_i",
+        si.join(sums, on=[*segments, "i"], how="left").select(
+            *segments, "i", "s_i",
             ((F.coalesce("_num", F.lit(0.0)) + pseudo) / (F.coalesce("_den", F.lit(0.0)) + pseudo)).alias("s"),
         ).write.mode("overwrite").parquet(raw_path)
         raw = spark.read.parquet(raw_path)
-        u, moved = _rescale(raw)
-        strengths = raw.select("i", (F.col("s") * F.exp(F.lit(u))).alias("s"))
+        scaled, moved = _rescale(raw, segments)
+        strengths = scaled.select(*segments, "i", (F.col("s") * F.exp(F.col("_u"))).alias("s"))
         if moved is None or moved <= tolerance:
             break
-    return strengths.join(totals, on="i").select("i", F.log("s").alias("rating"), "comparisons", "wins")
+    return strengths.join(totals, on=[*segments, "i"]).select(
+        *segments, "i", F.log("s").alias("rating"), "comparisons", "wins"
+    )

@@ -85,7 +85,7 @@ def directed_comparisons(outcomes: DataFrame, segments: list[str] | None = None)
     return forward.unionByName(backward)
 
 
-def _rescale(raw: DataFrame, segments: list[str], tolerance: float = 1e-14) -> tuple[DataFrame, float | None]:
+def _rescale(raw: DataFrame, segments: list[str], last_step: float = 1e-6) -> tuple[DataFrame, float | None]:
     """``raw`` with the scale exponent ``_u`` of its segment, and the largest log move.
 
     Real comparisons depend only on strength ratios, so each segment's overall
@@ -93,7 +93,10 @@ def _rescale(raw: DataFrame, segments: list[str], tolerance: float = 1e-14) -> t
     ``sum_i (1 - c s_i) / (1 + c s_i)`` over the segment, found by Newton steps
     that each read one aggregate per segment of ``raw`` (columns ``s`` new,
     ``s_i`` old). Only one number per segment (a calendar quarter, say)
-    reaches the driver per step.
+    reaches the driver per step. Newton's method converges quadratically on
+    this smooth, monotone equation, so once a step is below ``last_step`` the
+    error left after it is of order ``last_step`` squared and no further pass
+    is needed.
     """
     spark = raw.sparkSession
     schema = ", ".join([f"`{c}` {raw.schema[c].dataType.simpleString()}" for c in segments] + ["_u double"])
@@ -115,7 +118,7 @@ def _rescale(raw: DataFrame, segments: list[str], tolerance: float = 1e-14) -> t
             exponents[key] -= step
             largest_step = max(largest_step, abs(step))
             moved = r["moved"] if moved is None else max(moved, r["moved"])
-        if largest_step <= tolerance:
+        if largest_step <= last_step:
             table = spark.createDataFrame([(*k, u) for k, u in exponents.items()], schema)
             return _with_exponent(raw, table, segments, exponents), moved
 

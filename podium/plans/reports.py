@@ -258,13 +258,16 @@ def trailing_window_report(
     scan (row groups and date partitions outside it are skipped).
     """
     fact, dim = _fact_dim(spark, root)
+    return S.performance_report(trailing_rows(fact, as_of, days), dim)
+
+
+def trailing_rows(fact: DataFrame, as_of: dt.date | None = None, days: int = 365) -> DataFrame:
+    """Results dated in the ``days`` calendar days ending at ``as_of`` (default: the latest date)."""
     end = as_of or latest_date(fact)
     if end is None:
-        windowed = fact.limit(0)
-    else:
-        start = end - dt.timedelta(days=days)
-        windowed = fact.where((F.col("date") > F.lit(start)) & (F.col("date") <= F.lit(end)))
-    return S.performance_report(windowed, dim)
+        return fact.limit(0)
+    start = end - dt.timedelta(days=days)
+    return fact.where((F.col("date") > F.lit(start)) & (F.col("date") <= F.lit(end)))
 
 
 COUNTRY_PERFORMANCE_REPORT_SQL = """

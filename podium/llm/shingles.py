@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-BITMAP_BYTES = 64
+BITMAP_BYTES = 256
 # Sizes in one band differ by at most this factor.
 BAND_GROWTH = 1.5
 

@@ -8,7 +8,7 @@ overlap from above, and only pairs that pass are intersected exactly.
 
 The result is the documents' components under the links, so members of one
 component need no comparison with each other. Each set is first compared with
-one promising partner; tiles then compare only sets of different components.
+a few promising partners; tiles then compare only sets of different components.
 No link between different components is lost.
 
 Documents without words have an empty set and stay alone, as do null texts.
@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.llm.common import map_batches, saved
-from podium.llm.shingles import BITMAP_BYTES, Threshold, bitmap, mixed, shingle_set, signatures
+from podium.llm.shingles import Threshold, bitmap, mixed, shingle_set, signatures
 from podium.operators.components import connected_components
 from podium.sources.tables import scan_table
 
 # Sets of one block of a tile; a larger tile is compared block by block.
 BLOCK = 1024
+# Partners of a set before the tiles are compared; this changes the work, not the result.
+PARTNERS = 3
 # Bits of the fixed-size filter that spares most unneeded texts a shuffle.
 FILTER_WORDS = 2**18
 
@@ -192,7 +194,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     tiles = map_batches(docs, _signatures(words, percent), "tile long, set_id long")
     tiles = saved(
         tiles.withColumns({"first": F.min("set_id").over(same_tile), "last": F.max("set_id").over(same_tile)})
-        .filter("first != last").select("tile", "set_id", "first").distinct(),
+        .filter("first != last").distinct(),
         "tiles",
     )
 
@@ -206,9 +208,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         y = members.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
         return saved(map_batches(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y"), _linked(percent), "a long, b long"), "links")
 
-    shared = tiles.filter("set_id != first").groupBy("set_id", "first").count()
-    best = shared.groupBy("set_id").agg(F.max_by("first", F.struct("count", "first")).alias("b"))
-    near = linked(best.select(F.col("set_id").alias("a"), "b"))
+    centres = tiles.select("set_id", F.explode(F.array("first", "last")).alias("b")).filter("set_id != b")
+    shared = centres.groupBy("set_id", "b").agg(F.struct(F.count("*").alias("n"), "b").alias("partner"))
+    best = shared.groupBy("set_id").agg(F.slice(F.sort_array(F.collect_list("partner"), asc=False), 1, PARTNERS).alias("best"))
+    near = linked(best.select(F.col("set_id").alias("a"), F.explode("best.b").alias("b")))
 
     groups = connected_components(near).select(F.col("node").alias("set_id"), "component")
     grouped = tiles.select("tile", "set_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

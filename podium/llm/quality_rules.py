@@ -124,9 +124,16 @@ def judge(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns only."""
+    """The rows of ``docs`` that pass, with their own columns only.
+
+    The filter also names a row number, which holds it above the measures. The
+    optimizer would otherwise copy their expressions into it and split each
+    text anew for every word.
+    """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    return judge(docs.select(row, F.col(text).alias("text")), "text", rules).filter("kept").select("row.*")
+    judged = judge(docs.select(row, F.col(text).alias("text")), "text", rules)
+    numbered = judged.withColumn("number", F.monotonically_increasing_id())
+    return numbered.filter("kept and number >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

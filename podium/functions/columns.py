@@ -39,8 +39,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def lower_label(name: str | Column) -> Column:
-    """Lower-cased display label of a stored name; null stays null."""
-    return F.lower(col_of(name))
+    """Lower-cased display label of a stored name; null stays null.
+
+    Each character is lower-cased by itself. ``lower`` alone treats two
+    differently: a capital sigma at the end of a word, and a capital I with a dot.
+    """
+    return F.lower(F.translate(col_of(name), "Σİ", "σi"))
 
 
 # Characters Python's str.strip() treats as white space; handles are stripped
@@ -65,15 +69,14 @@ def trimmed_identity(handle: str | Column) -> Column:
 def _canonical(s: str | None) -> str | None:
     if s is None:
         return None
-    out = unicodedata.normalize("NFC", s).strip().lower()
-    return out or None
+    return unicodedata.normalize("NFC", s).strip().lower()
 
 
 @F.pandas_udf(StringType())
 def canonical_name(names: pd.Series) -> pd.Series:
     """NFC form, stripped of surrounding white space, lower-cased.
 
-    Empty results are null. Apply it to dimension rows before the join, never
+    Blank names give the empty string, apart from missing ones. Apply it to dimension rows before the join, never
     to the fact table: the name is a property of the registry row.
     """
     return names.map(_canonical, na_action="ignore")

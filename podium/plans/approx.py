@@ -33,7 +33,9 @@ def approx_distinct_players_per_deck(spark: SparkSession, root: str, lg_k: int =
     """Exact appearances and estimated distinct players (byte-exact handles) per label."""
     fact, dim = scan_table(spark, root, FACT), scan_table(spark, root, DIM)
     per_id = fact.where(F.col("deck_id").isNotNull()).groupBy("deck_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg("player", lg_k).alias("_sketch")
+        F.count(F.lit(1)).alias("_n"),
+        # The prefix makes empty handles count; a sketch skips empty strings.
+        F.hll_sketch_agg(F.concat(F.lit("player "), "player"), lg_k).alias("_sketch"),
     )
     per_label = per_id.join(_label_names(dim), on="deck_id").groupBy("label").agg(
         F.sum("_n").alias("appearances"), F.hll_union_agg("_sketch").alias("_sketch")

@@ -82,7 +82,9 @@ def refresh_report(
     version = store.publish(settled_state, state_root, meta={"watermark": newest})
     committed = spark.read.schema(STATE_SCHEMA).parquet(store.data_path(state_root, version))
 
-    current = committed if boundary is None else _merge([committed, boundary])
+    # Rows without a load time have no place before or after the watermark, so each run counts them afresh.
+    undated = _totals(fact.where(F.col("loaded_at").isNull()))
+    current = _merge([committed, undated] if boundary is None else [committed, boundary, undated])
     stats = S.materialize(S.finish_stats(S.name_totals(current, dim)))
     report = S.report_order(S.classify(stats)).select(*S.REPORT_COLUMNS)
     if report_root is not None:

@@ -40,11 +40,13 @@ CHANGES = "deck_changes"
 LATE_AFTER = "31 days"  # 30 days after the event day ends
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over a stored table (a folder of files, or one file)."""
     path = table_path(root, name)
     local = path.removeprefix("file:")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if "://" not in path and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
     return reader.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import diff, duck, same_rows
+from comparing import diff, duck, same_rows
 from podium.plans import approx as A
 
 EXACT_PLAYERS_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import diff, duck, same_rows
+from comparing import diff, duck, same_rows
 from podium.plans import building_blocks as B
 from podium.plans import reports as R
 

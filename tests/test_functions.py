@@ -47,3 +47,12 @@ def test_top_k_with_ties_matches_plain_ranks(spark, values, k):
         if rank <= k:
             expected.append((i, rank))
     assert got == sorted(expected)
+
+
+def test_labels_are_lower_cased_per_character(spark):
+    from podium.functions.columns import canonical_name, lower_label
+
+    names = spark.createDataFrame([("ΑΣ",), ("İ",), (" ",), (None,)], "name string")
+    rows = names.select(lower_label("name"), canonical_name("name")).collect()
+    assert [r[0] for r in rows] == ["ας".replace("ς", "σ"), "i", " ", None]
+    assert [r[1] for r in rows][2:] == ["", None]

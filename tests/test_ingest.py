@@ -7,7 +7,7 @@ import logging
 import pytest
 
 import brute
-from conftest import diff, duck, same_rows
+from comparing import diff, duck, same_rows
 from podium.plans import ingest as I
 from podium.sources.tables import MissingTableError
 
@@ -144,3 +144,18 @@ def test_dashboard_refresh_warns_on_empty_report(spark, sf001, tmp_path, caplog)
 
     guides = read_current(spark, str(tmp_path / "pub" / "quadrant_thresholds")).collect()
     assert len(guides) == 1 and guides[0]["mean_appearances"] is None
+
+
+def test_repeated_keys_and_deep_nesting_do_not_lose_messages(spark):
+    """Valid messages load in full; one that cannot be parsed is only reported."""
+    from podium.operators.feed import entry_count, parsed_messages, with_fault
+
+    # Made-up payloads: a key given twice, a deeply nested note, and nesting beyond any parser.
+    twice = '{"date": "2024-01-01", "date": "2024-01-02", "standings": [{"rank": 2, "rank": 1, "deck_id": 7}]}'
+    deep = '{"standings": [{"rank": 1, "note": ' + "[" * 3000 + "]" * 3000 + "}]}"
+    endless = '{"standings": ' + "[" * 2_000_000
+    rows = [(i, 1, 1, None, p) for i, p in enumerate([twice, deep, endless])]
+    feed = spark.createDataFrame(rows, "message_id long, tournament_id long, revision int, received_at timestamp, payload string")
+    reasons = {r["message_id"]: r["reason"] for r in with_fault(feed).collect()}
+    assert reasons == {0: None, 1: None, 2: "invalid_json"}
+    assert {r[0]: r[1] for r in parsed_messages(feed).select("message_id", entry_count()).collect()} == {0: 1, 1: 1}

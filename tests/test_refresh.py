@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import diff, same_rows
+from comparing import diff, same_rows
 from podium.operators import stats as S
 from podium.plans.refresh import refresh_report
 from podium.sources import store
@@ -49,3 +49,12 @@ def test_runs_over_growing_loads_match_batch_report(spark, sf001, tmp_path):
     assert same_rows(r4, full)
     published = store.read_current(spark, out)
     assert same_rows([tuple(r) for r in published.collect()], full)
+
+
+def test_rows_without_load_time_count_once_in_every_run(spark, sf0001, tmp_path):
+    fact = spark.read.parquet(f"{sf0001}/tournaments_fact.parquet")
+    fact = fact.withColumn("loaded_at", F.when(F.col("position") != 3, F.col("loaded_at")))
+    dim = spark.read.parquet(f"{sf0001}/decks_dim.parquet")
+    for _ in range(2):
+        actual = [tuple(r) for r in refresh_report(fact, dim, str(tmp_path / "state")).collect()]
+        assert same_rows(actual, _report(fact, dim))

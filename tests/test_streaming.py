@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import diff, duck, same_rows
+from comparing import diff, duck, same_rows
 from podium.plans import ingest as I
 from podium.plans import reports as R
 from podium.streaming import jobs as J
@@ -125,3 +125,15 @@ def test_daily_appearances_route_late_rows_to_the_side_table(spark, sf001, tmp_p
         WHERE date IS NOT NULL AND loaded_at > date + INTERVAL 31 DAY""")[0][0]
     assert expected > 0
     assert spark.read.parquet(late).count() == expected
+
+
+def test_daily_appearances_do_not_depend_on_how_rows_lie_in_files(spark, sf0001, tmp_path):
+    from podium.streaming import jobs
+
+    root = str(tmp_path)
+    for name in ("tournaments_fact", "decks_dim"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.repartition(4).write.parquet(f"{root}/{name}.parquet")
+    whole = [tuple(r) for r in jobs.streaming_daily_appearances(spark, sf0001).collect()]
+    split = [tuple(r) for r in jobs.streaming_daily_appearances(spark, root).collect()]
+    assert same_rows(split, whole), diff(split, whole)

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from podium.llm import ordinal, packing, pages, passage_dedup, private_data, quality_rules, similar_sets, top_vectors
+from podium.llm import ordinal, packing, pages, passage_dedup, piece_codec, private_data, quality_rules, similar_sets, top_vectors
 
 SCHEMA = "doc_id long, text string, set_id string, text_length int"
 
@@ -164,3 +164,20 @@ def test_ordinal_grades_on_held_out_texts():
     assert list(model.thresholds) == sorted(model.thresholds)
     right = sum(int((model.tails(t) > 0.5).sum()) == g for t, g in sample[400:])
     assert right >= 190
+
+
+def test_piece_ids_match_the_model_and_decode(spark, none, texts):
+    import sentencepiece
+
+    model = piece_codec.default_model()
+    # Made up for the test: runs of spaces, signs and letters whose merges compete, and characters without a piece.
+    rnd = random.Random(3)
+    odd = ["".join(rnd.choices("aabbee  in\nthe5.,-語\x00", k=80)) for _ in range(300)]
+    odd += [" " * n + end for n in range(40) for end in ("", "x", "7")] + [part * 33 for part in ("a", "ee", "in ", "--")]
+    given = [*texts, *odd, "▁ ▁▁a"]
+    rows = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate(given)], SCHEMA).repartition(3)
+    found = {r["doc_id"]: r for r in piece_codec.decode(piece_codec.encode(rows, model), model).collect()}
+    expected = sentencepiece.SentencePieceProcessor(model_file=model).encode([t or "" for t in given])
+    assert [found[i]["ids"] for i in range(len(given))] == expected
+    assert [found[i]["text"] for i in range(len(given))] == [(t or "").replace("▁", " ") for t in given]
+    assert piece_codec.decode(piece_codec.encode(none, model), model).count() == 0

@@ -8,7 +8,8 @@ overlap from above, and only pairs that pass are intersected exactly.
 
 The result is the documents' components under the links, so members of one
 component need no comparison with each other. Each set is first compared with
-a few promising partners; tiles then compare only sets of different components.
+a few partners that its bitmap allows, which joins nearly all of a group of near
+copies; tiles then compare only sets of different components.
 No link between different components is lost.
 
 Documents without words have an empty set and stay alone, as do null texts.
@@ -31,8 +32,8 @@ from podium.sources.tables import scan_table
 
 # Sets of one block of a tile; a larger tile is compared block by block.
 BLOCK = 1024
-# Partners of a set before the tiles are compared; this changes the work, not the result.
-PARTNERS = 3
+# Partners of a set in a block before all sets are compared; this changes the work, not the result.
+PARTNERS = 4
 # Bits of the fixed-size filter that spares most unneeded texts a shuffle.
 FILTER_WORDS = 2**18
 
@@ -119,8 +120,8 @@ def _linked(percent: int):
     return work
 
 
-def _tile_pairs(percent: int):
-    """Pairs of one tile whose components differ and whose bitmaps allow a link."""
+def _tile_pairs(percent: int, partners: int | None = None):
+    """Pairs of one tile whose components differ and whose bitmaps allow a link; with ``partners``, so many for each set."""
 
     def pairs(ids, component, size, bits):
         for at in range(0, len(ids), 256):
@@ -134,6 +135,10 @@ def _tile_pairs(percent: int):
             most = np.minimum(size[rows][:, None] - only_a, size[None] - only_b)
             union = size[rows][:, None] + size[None] - most
             x, y = np.nonzero((100 * most >= percent * union) & (component[rows][:, None] < component[None]))
+            if partners:  # those whose pair has the smallest hash, so that all tiles choose alike
+                order = np.lexsort((mixed((ids[rows][x] ^ ids[y]).view(np.uint64)), x))
+                order = order[np.arange(len(x)) - np.searchsorted(x, x) < partners]
+                x, y = x[order], y[order]
             yield ids[rows][x], ids[y]
 
     def work(batches):
@@ -208,25 +213,32 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         y = members.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
         return saved(map_batches(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y"), _linked(percent), "a long, b long"), "links")
 
-    centres = tiles.select("set_id", F.explode(F.array("first", "last")).alias("b")).filter("set_id != b")
-    shared = centres.groupBy("set_id", "b").agg(F.struct(F.count("*").alias("n"), "b").alias("partner"))
-    best = shared.groupBy("set_id").agg(F.slice(F.sort_array(F.collect_list("partner"), asc=False), 1, PARTNERS).alias("best"))
-    near = linked(best.select(F.col("set_id").alias("a"), F.explode("best.b").alias("b")))
+    def candidates(blocks: DataFrame, partners: int | None = None) -> DataFrame:
+        dealt = blocks.join(members.select("set_id", "n_shingles", "bits"), "set_id")
+        dealt = dealt.repartition("tile", "block").sortWithinPartitions("tile", "block")
+        return map_batches(dealt, _tile_pairs(percent, partners), "a long, b long").distinct()
+
+    # A tile of several blocks is dealt out twice, which brings sets of different blocks together.
+    blocks = F.expr(f"cast(ceil(n / {BLOCK}) as int)")
+    own = F.pmod(F.xxhash64("set_id", "deal"), blocks)
+    first_blocks = (
+        tiles.withColumn("n", F.count("*").over(same_tile))
+        .withColumn("deal", F.explode(F.sequence(F.lit(0), F.least(blocks, F.lit(2)) - 1)))
+        .select("tile", (F.col("deal") * 2**40 + own).cast("long").alias("block"), "set_id", F.col("set_id").alias("component"))
+    )
+    near = linked(candidates(first_blocks, PARTNERS))
 
     groups = connected_components(near).select(F.col("node").alias("set_id"), "component")
     grouped = tiles.select("tile", "set_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed_tiles = grouped.withColumns({
         "low": F.min("component").over(same_tile), "high": F.max("component").over(same_tile), "n": F.count("*").over(same_tile),
     }).filter("low != high")
-    blocks = F.expr(f"cast(ceil(n / {BLOCK}) as int)")
     own = F.pmod(F.xxhash64("set_id"), blocks)
-    blocked = (
+    all_blocks = (
         mixed_tiles.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("tile", (F.least("own", "other") * 2**20 + F.greatest("own", "other")).cast("long").alias("block"), "set_id", "component")
-        .join(members.select("set_id", "n_shingles", "bits"), "set_id")
-        .repartition("tile", "block").sortWithinPartitions("tile", "block")
     )
-    far = linked(map_batches(blocked, _tile_pairs(percent), "a long, b long").distinct())
+    far = linked(candidates(all_blocks))
 
     linked_sets = connected_components(near.union(far)).select(F.col("node").alias("set_id"), "component")
     placed = sets.join(linked_sets, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

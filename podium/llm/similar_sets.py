@@ -34,6 +34,8 @@ from podium.sources.tables import scan_table
 BLOCK = 1024
 # Partners of a set in a block before all sets are compared; this changes the work, not the result.
 PARTNERS = 4
+# Bitmap words that are compared at once.
+COMPARED_WORDS = 2**18
 # Bits of the fixed-size filter that spares most unneeded texts a shuffle.
 FILTER_WORDS = 2**18
 
@@ -124,22 +126,22 @@ def _tile_pairs(percent: int, partners: int | None = None):
     """Pairs of one tile whose components differ and whose bitmaps allow a link; with ``partners``, so many for each set."""
 
     def pairs(ids, component, size, bits):
-        for at in range(0, len(ids), 256):
-            rows = slice(at, at + 256)
-            only_a = np.zeros((len(ids[rows]), len(ids)), np.int64)
-            only_b = np.zeros_like(only_a)
-            for word in range(bits.shape[1]):
-                a, b = bits[rows, word][:, None], bits[:, word][None]
-                only_a += np.bitwise_count(a & ~b)
-                only_b += np.bitwise_count(b & ~a)
-            most = np.minimum(size[rows][:, None] - only_a, size[None] - only_b)
-            union = size[rows][:, None] + size[None] - most
-            x, y = np.nonzero((100 * most >= percent * union) & (component[rows][:, None] < component[None]))
+        order = np.argsort(component)  # a row then pairs only with those behind it
+        ids, component, size, bits = ids[order], component[order], size[order], bits[order]
+        n_bits = np.bitwise_count(bits).sum(1, dtype=np.int64)
+        step = 1 + COMPARED_WORDS // bits.size
+        for at in range(0, len(ids), step):
+            rows, rest = slice(at, at + step), slice(at, None)
+            shared = np.bitwise_count(bits[rows][:, None] & bits[rest]).sum(2, dtype=np.int64)
+            # A bit that only one side has stands for a shingle, at least, that the other lacks.
+            most = shared + np.minimum((size - n_bits)[rows][:, None], (size - n_bits)[rest])
+            union = size[rows][:, None] + size[rest] - most
+            x, y = np.nonzero((100 * most >= percent * union) & (component[rows][:, None] < component[rest]))
             if partners:  # those whose pair has the smallest hash, so that all tiles choose alike
-                order = np.lexsort((mixed((ids[rows][x] ^ ids[y]).view(np.uint64)), x))
+                order = np.lexsort((mixed((ids[rows][x] ^ ids[rest][y]).view(np.uint64)), x))
                 order = order[np.arange(len(x)) - np.searchsorted(x, x) < partners]
                 x, y = x[order], y[order]
-            yield ids[rows][x], ids[y]
+            yield ids[rows][x], ids[rest][y]
 
     def work(batches):
         rest = None

@@ -25,19 +25,29 @@ from podium.sources.tables import scan_table
 
 # Labelled texts that a model is fitted on, at most; scoring always covers every text.
 TRAINING_TEXTS = 6000
-BUCKETS = 2**18
+BUCKETS = 2**20
 # Buckets for the shapes of words: last byte, and whether the word is in capitals.
 SHAPES = 512
-MIN_SHARE = 0.004
+# Texts that must have a feature before it gets a weight, whatever the size of the sample; the penalty holds rare ones down.
+MIN_TEXTS = 3
+# Standard errors by which a feature's tie to the grades must differ from none to count in full.
+SURE = 5
+# Bytes of the word beginnings that are features of their own, for stems with many endings.
+BEGINNINGS = (4, 6)
+# Signs that may be attached to a word.
+SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+UNSIGNED = bytes.maketrans(SIGNS, b" " * len(SIGNS))
 STEPS = 400
 
 
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a text with their values: words that occur, and shares of word shapes."""
+    """Buckets of a text with their values: words as written, without signs and by their beginnings, and shares of word shapes."""
     words = text.split()
     if not words:
         return np.empty(0, np.int64), np.empty(0)
-    found = np.unique((word_hashes(text) >> np.uint64(20)) % np.uint64(BUCKETS)).astype(np.int64)
+    bare = text.translate(UNSIGNED)
+    parts = [word_hashes(text), word_hashes(bare), *(mixed(word_hashes(bare, n) + np.uint64(n)) for n in BEGINNINGS)]
+    found = np.unique((np.concatenate(parts) >> np.uint64(20)) % np.uint64(BUCKETS)).astype(np.int64)
     data = np.frombuffer(text + b" ", np.uint8)
     space = np.isin(data, (32, 9, 10, 11, 12, 13))
     last = data[:-1][~space[:-1] & space[1:]].astype(np.int64)
@@ -53,6 +63,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _trust(owner: np.ndarray, bucket: np.ndarray, value: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Scale of each feature: the penalty presses on those whose tie to the grades may be chance, rare or common."""
+    total = np.bincount(bucket, value)
+    spread = np.sqrt(np.maximum(np.bincount(bucket, value**2) - total**2 / len(above), 1e-9))
+    ties = [np.abs(np.bincount(bucket, value * (side - side.mean())[owner])) / (spread * (side.std() + 1e-9)) for side in above.T]
+    return (np.max(ties, axis=0) / SURE) ** 2
+
+
 class OrdinalModel:
     """Shared feature weights and ordered thresholds."""
 
@@ -67,12 +85,13 @@ class OrdinalModel:
         rows = [features(t) for t in texts]
         owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
         bucket, value = (np.concatenate(side) for side in zip(*rows, strict=True))
-        common = np.bincount(bucket, minlength=BUCKETS + SHAPES) >= max(3, MIN_SHARE * len(rows))
+        common = np.bincount(bucket, minlength=BUCKETS + SHAPES) >= MIN_TEXTS
         keep = common[bucket]
         owner, value = owner[keep], value[keep]
         used, bucket = np.unique(bucket[keep], return_inverse=True)
+        trust = _trust(owner, bucket, value, grade[:, None] > np.arange(levels))
+        value = value * trust[bucket]
 
-        above = grade[:, None] > np.arange(levels)
         # Thresholds are a first cut and positive gaps, which keeps them in order.
         state = np.concatenate((np.zeros(len(used)), [0.0], np.zeros(levels - 1)))
         mean, spread = np.zeros_like(state), np.zeros_like(state)
@@ -99,7 +118,7 @@ class OrdinalModel:
             spread = 0.99 * spread + 0.01 * slopes**2
             state -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights = np.zeros(BUCKETS + SHAPES, np.float32)
-        weights[used] = state[: len(used)]
+        weights[used] = state[: len(used)] * trust
         return cls(weights, state[len(used)] + np.concatenate(([0.0], np.cumsum(np.exp(state[len(used) + 1 :])))))
 
     def tails(self, text: bytes) -> np.ndarray:

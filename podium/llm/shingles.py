@@ -40,8 +40,8 @@ _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LETTER[65:91] = _LETTER[97:123]  # A-Z count as a-z
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """Hash of each word of a UTF-8 text, letters A-Z taken as lower case."""
+def word_hashes(text: bytes, beginning: int = _BLOCK) -> np.ndarray:
+    """Hash of each word of a UTF-8 text, or of its first ``beginning`` bytes, letters A-Z taken as lower case."""
     data = np.frombuffer(text, np.uint8)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_SPACE[data]
@@ -52,12 +52,13 @@ def word_hashes(text: bytes) -> np.ndarray:
         first = starts[at]
         until = max(at + 1, int(np.searchsorted(ends, first + _BLOCK, "right")))
         if ends[at] - first > _BLOCK:  # a word longer than the power table
-            found.append(np.array([xxhash.xxh64_intdigest(text[first : ends[at]].lower())], np.uint64))
+            found.append(np.array([xxhash.xxh64_intdigest(text[first : ends[at]][: None if beginning == _BLOCK else beginning].lower())], np.uint64))
         else:
             part = _LETTER[data[first : ends[until - 1]]]
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(part * _POWER[: len(part)], out=sums[1:])
-            low, high = starts[at:until] - first, ends[at:until] - first
+            low = starts[at:until] - first
+            high = np.minimum(ends[at:until] - first, low + beginning)
             found.append(mixed((sums[high] - sums[low]) * _INVERSE[low]))
         at = until
     return np.concatenate(found) if found else np.empty(0, np.uint64)

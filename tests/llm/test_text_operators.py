@@ -166,6 +166,16 @@ def test_ordinal_grades_on_held_out_texts():
     assert right >= 190
 
 
+def test_words_of_few_texts_count():
+    # Made-up stem with a new ending and a sign each time, in 6 of 2,006 texts.
+    rnd = random.Random(11)
+    plain = lambda: " ".join(rnd.choices(["plain", "words", "about", "things", "here"], k=12))
+    sample = [(plain(), 0) for _ in range(1800)] + [(plain() + " awful", 1) for _ in range(200)]
+    sample += [(f"{plain()} grumbo{end}!", 1) for end in ("a", "en", "ist", "ung", "os", "ly")]
+    model = ordinal.OrdinalModel.fit([t.encode() for t, _ in sample], [g for _, g in sample])
+    assert model.tails(f"{plain()} (grumboment)".encode())[0] > 0.5 > model.tails(plain().encode())[0]
+
+
 def test_piece_ids_match_the_model_and_decode(spark, none, texts):
     import sentencepiece
 

@@ -38,7 +38,8 @@ DIGITS = re.compile(r"[0-9]+")
 IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CUED = re.compile(r"""[ ]?[:=#]?[ ]?["']?([A-Za-z0-9][A-Za-z0-9_/+-]{5,63})""")
+# A value of any length; one dot or two, as in signed web tokens, are part of it when it goes on behind them.
+CUED = re.compile(r"""[ ]?[:=#]?[ ]?["']?([A-Za-z0-9](?:[A-Za-z0-9_/+=-]|\.{1,2}(?=[A-Za-z0-9_/+=-])){5,}+)""")
 KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 URL = re.compile(r"://[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:[/?#][^\s<>\"]*)?")
 SCHEMES = ("https", "http", "ftp")

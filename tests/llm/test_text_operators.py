@@ -77,6 +77,14 @@ def test_private_data(spark, none):
     assert private_data.find_private_data(none).count() == 0
 
 
+def test_whole_secrets_are_masked():
+    # Made-up secrets: a long hex token, a signed web token, one with an empty part, and a padded key.
+    finder = private_data.Finder()
+    for secret in ("0123456789abcdef" * 8, "eyJhbGciOi1.eyJzdWIiOiIx.c2ln-bmF0_dXJl", "eyJhbGciOi1..c2lnbmF0", "a1+b2/c3" * 20 + "=="):
+        text = f"The token: {secret}. More follows"
+        assert private_data.masked(text, finder.spans(text)) == "The token: <ACCOUNT>. More follows"
+
+
 def test_similar_documents(docs, none, texts):
     sets = {}
     for i, text in enumerate(texts):

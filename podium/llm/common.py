@@ -13,6 +13,7 @@ from podium.session import shared_root, ship_library
 
 # The white space that separates words in every operator here: space and tab to carriage return.
 WORD_BREAKS = "[\\x20\\x09-\\x0D]+"
+ROW = "_row"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +27,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row (``ROW``), rising in the given order.
+
+    Ids may be missing or repeated; the rows are written so that their numbers stay the same wherever they are read.
+    """
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` with the library importable on the workers."""
     ship_library(df.sparkSession)

@@ -195,8 +195,8 @@ def _assign(places: dict[str, np.ndarray]):
             number = batch["number"].to_numpy(zero_copy_only=False)
             run = np.searchsorted(keys, (batch["length"].to_numpy(zero_copy_only=False) << bits) + number, "right") - 1
             sequence = places["sequence"][run] + number - places["number"][run]
-            columns = [batch[c] for c in batch.schema.names if c != "number"]
             names = [c for c in batch.schema.names if c != "number"]
+            columns = [batch[c] for c in names]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(sequence), pa.array(places["offset"][run])], [*names, "sequence_id", "offset"]
             )
@@ -204,32 +204,38 @@ def _assign(places: dict[str, np.ndarray]):
     return work
 
 
-def place(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` rows with the sequence and the offset that each piece takes."""
+def _placed(cut: DataFrame, capacity: int) -> DataFrame:
+    """``pieces`` rows with their places; length, block and rank together are a piece's own."""
     per_block = cut.groupBy("length", "block").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     firsts = per_block.select("length", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     # At most `capacity` rows, whatever the size of the corpus.
     counts = {r["length"]: r["n"] for r in per_block.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     numbered = cut.join(firsts, ["length", "block"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("rank")).alias("number")
+        *cut.columns, (F.col("first") + F.col("rank")).alias("number")
     )
     return map_batches(
         numbered, _assign(_places(plan_sequences(counts, capacity))),
-        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
+        PIECES + ", sequence_id long, offset long",
     )
 
 
+def place(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pieces`` rows with the sequence and the offset that each piece takes."""
+    return _placed(cut, capacity).drop("block", "rank")
+
+
 def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per training sequence: its token ids and the documents in it, in order.
 
     A sequence gathers at most ``capacity`` tokens, so no group is large.
     """
     cut = pieces(docs, vocabulary, capacity, keep_ids=True)
-    placed = place(cut.drop("ids"), capacity).select("doc_id", "piece", "sequence_id", "offset", "length")
+    own = ["length", "block", "rank"]  # documents may share an id
+    placed = _placed(cut.drop("ids"), capacity).select(*own, "sequence_id", "offset")
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return (
-        placed.join(cut.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+        placed.join(cut.select(*own, "doc_id", "piece", "ids"), own)
         .groupBy("sequence_id").agg(parts.alias("parts"))
         .select(
             "sequence_id",

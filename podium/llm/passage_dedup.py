@@ -11,8 +11,8 @@ different surroundings for one array has its passages compared by hash in a
 grouped minimum instead, so no group has to fit into one task.
 
 Null and empty texts, and texts under 100 bytes, lose nothing. Later copies of
-a repeated document of 100 bytes or more lose everything. An empty table gives
-an empty result; ``drop_repeats`` keeps extra columns.
+a repeated document of 100 bytes or more lose everything, also under the same
+id; documents without an id count as the last. An empty table gives an empty result; ``drop_repeats`` keeps extra columns.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.common import map_batches, saved
+from podium.llm.common import ROW, map_batches, numbered, saved
 from podium.llm.repeats import BEFORE, CONTEXT, LENGTH, WIDTH, anchors, maximal_repeats, padded
 from podium.llm.shingles import mixed
 from podium.sources.tables import scan_table
@@ -119,7 +119,10 @@ def _passages(batches):
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte spans (``doc_id``, ``start``, ``end``) of ``docs`` that occur earlier; they may overlap and reach past the text."""
+    """Byte spans (``doc_id``, ``start``, ``end``) of ``docs`` that occur earlier; they may overlap and reach past the text.
+
+    Each row needs a ``doc_id`` of its own.
+    """
     docs = docs.select("doc_id", "text")
     found = map_batches(docs, _anchors, "gram long, context long, doc_id long, at long")
     same_gram = Window.partitionBy("gram")
@@ -194,8 +197,10 @@ def _cut(batches):
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    by_doc = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return docs.join(by_doc, "doc_id", "left")
+    rows = numbered(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
+    spans = repeated_spans(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    by_row = spans.groupBy(F.col("doc_id").alias(ROW)).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return rows.join(by_row, ROW, "left").drop(ROW)
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.common import map_batches, saved
+from podium.llm.common import ROW, map_batches, numbered, saved
 from podium.llm.shingles import Threshold, bitmap, mixed, shingle_set, signatures
 from podium.operators.components import connected_components
 from podium.sources.tables import scan_table
@@ -55,8 +55,8 @@ def _sets(words: int):
         for batch in batches:
             rows = [(len(s), set_number(s) if len(s) else None) for s in (shingle_set(t, words) for t in _texts(batch))]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())],
-                ["doc_id", "n_shingles", "set_id"],
+                [batch[ROW], batch["doc_id"], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())],
+                [ROW, "doc_id", "n_shingles", "set_id"],
             )
 
     return work
@@ -91,11 +91,11 @@ def _members(words: int, wanted: np.ndarray):
             sets = [shingle_set(t, words) for t in _texts(batch)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"],
+                    batch[ROW],
                     pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary()),
                     pa.array([bitmap(s) for s in sets], pa.binary()),
                 ],
-                ["doc_id", "shingles", "bits"],
+                [ROW, "shingles", "bits"],
             )
 
     return work
@@ -189,13 +189,13 @@ def _filter_of(ids: DataFrame) -> np.ndarray:
 
 
 def _slot():
-    return F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    return F.pmod(F.xxhash64(ROW), F.lit(64 * FILTER_WORDS))
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): size of its set and smallest ``doc_id`` it is linked to, over any number of links."""
-    docs = docs.select("doc_id", "text")
-    sets = saved(map_batches(docs, _sets(words), "doc_id long, n_shingles long, set_id long"), "sets")
+def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per numbered row of ``docs``: size of its set, and ``first``, the id and number of the first row it is linked to."""
+    docs = docs.select(ROW, "doc_id", "text")
+    sets = saved(map_batches(docs, _sets(words), f"{ROW} long, doc_id long, n_shingles long, set_id long"), "sets")
 
     same_tile = Window.partitionBy("tile")
     tiles = map_batches(docs, _signatures(words, percent), "tile long, set_id long")
@@ -205,10 +205,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         "tiles",
     )
 
-    owners = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    owners = sets.filter("set_id is not null").groupBy("set_id").agg(F.min(ROW).alias(ROW), F.first("n_shingles").alias("n_shingles"))
     owners = saved(owners.join(tiles.select("set_id").distinct(), "set_id", "left_semi"), "owners")
-    texts = map_batches(docs.withColumn("slot", _slot()), _members(words, _filter_of(owners)), "doc_id long, shingles binary, bits binary")
-    members = saved(owners.join(texts, "doc_id"), "members")
+    texts = map_batches(docs.withColumn("slot", _slot()), _members(words, _filter_of(owners)), f"{ROW} long, shingles binary, bits binary")
+    members = saved(owners.join(texts, ROW), "members")
 
     def linked(pairs: DataFrame) -> DataFrame:
         x = members.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
@@ -244,16 +244,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     linked_sets = connected_components(near.union(far)).select(F.col("node").alias("set_id"), "component")
     placed = sets.join(linked_sets, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)  # rows without an id come last
+    smallest = placed.filter("component is not null").groupBy("component").agg(F.min(own).alias("first"))
+    return placed.join(smallest, "component", "left").select(ROW, "doc_id", "n_shingles", F.coalesce("first", own).alias("first"))
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``): size of its set and smallest ``doc_id`` it is linked to, over any number of links."""
+    placed = _placed(numbered(docs.select("doc_id", "text")), words, percent)
+    return placed.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that are the smallest ``doc_id`` of their component."""
-    kept = similar_documents(docs, words, percent).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each component, that with the smallest ``doc_id``."""
+    rows = numbered(docs)
+    kept = _placed(rows, words, percent).filter(F.col(ROW) == F.col("first")[ROW]).select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def document_similarity(spark: SparkSession, root: str) -> DataFrame:

@@ -138,6 +138,22 @@ def test_packing(docs, none, texts):
     assert packing.place(packing.pieces(none, vocabulary)).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none(spark):
+    rnd = random.Random(2)
+    texts = [" ".join("".join(rnd.choices("aeioulnrst", k=6)) for _ in range(60)) for _ in range(4)]
+    given = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0])]
+    rows = spark.createDataFrame([(i, t, "own", 1) for i, t in given], SCHEMA).repartition(3)
+    once = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3])]
+    kept = lambda df: Counter((r["doc_id"], r["text"]) for r in df.collect())
+    assert kept(similar_sets.first_of_each_group(rows)) == Counter(once)
+    assert kept(passage_dedup.drop_repeats(rows)) == Counter([*once, (1, ""), (None, "")])
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    packed = packing.packed_sequences(rows, vocabulary).collect()
+    assert sum(len(s["doc_ids"]) for s in packed) == len(given)
+    assert all(s["n_tokens"] == len(s["ids"]) <= packing.CAPACITY for s in packed)
+
+
 def test_top_vectors(spark):
     rnd = np.random.default_rng(3)
     vectors = rnd.normal(size=(300, 8)).round(1).tolist()

@@ -27,7 +27,7 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu modal nav navbar "
     "navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe toolbar".split()
 )
-# Deeper elements are put on this level, which bounds the recursion over a tree.
+# Deeper elements are put on this level of the tree, which bounds the recursion over it.
 MAX_DEPTH = 60
 
 
@@ -89,9 +89,7 @@ def parse(page: str) -> tuple[Node, list[Block]]:
         if tag in VOID:
             continue
         node = Node(tag, open_nodes[-1].aside or _is_aside(tag, token["attributes"], mains[-1]))
-        if len(open_nodes) >= MAX_DEPTH:
-            del open_nodes[-1], mains[-1]
-        open_nodes[-1].children.append(node)
+        open_nodes[min(len(open_nodes), MAX_DEPTH - 1) - 1].children.append(node)
         open_nodes.append(node)
         mains.append(mains[-1] or tag in ("article", "main"))
     parts.append(page[at:])

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from podium.llm import ordinal, packing, pages, passage_dedup, piece_codec, private_data, quality_rules, similar_sets, top_vectors
+from podium.llm import dom, ordinal, packing, pages, passage_dedup, piece_codec, private_data, quality_rules, similar_sets, top_vectors
 
 SCHEMA = "doc_id long, text string, set_id string, text_length int"
 
@@ -177,6 +177,16 @@ def test_main_text(spark):
     assert (found[8], found[9]) == ("", "Alone")
 
 
+def main_text(page):
+    return list(dom.main_blocks(dom.parse(page)[1], set()))
+
+
+def test_deeply_nested_elements_close_only_themselves():
+    deep = "<div>" * 100 + "Deep" + "</div>" * 100
+    assert main_text(f"<div>Outside</div><article><div>{deep}<p>After</p></div><p>End</p></article>") == ["Deep", "After", "End"]
+    assert main_text(f"<p>Story that is longer than the comments</p><div class='comments'>{deep}Late</div>") == ["Story that is longer than the comments"]
+
+
 def test_ordinal_grades_on_held_out_texts():
     rnd = random.Random(5)
     def text(grade):

@@ -6,6 +6,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import xxhash
 
@@ -25,8 +26,11 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}
 ASIDE_TAGS = frozenset("head nav footer aside form button select iframe svg canvas object audio video dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu modal nav navbar "
-    "navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe toolbar".split()
+    "navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe toolbar "
+    "ad-container ad-slot cookie-banner cookie-notice main-menu main-nav main-navigation nav-menu related-posts share-buttons "
+    "site-footer site-header site-nav social-share".split()
 )
+MAIN_TAGS = ("article", "main")
 # Deeper elements are put on this level of the tree, which bounds the recursion over it.
 MAX_DEPTH = 60
 
@@ -36,11 +40,20 @@ class Node:
     """An element; ``blocks`` holds its own runs of text by their place among all blocks of the page."""
 
     tag: str
-    aside: bool
     children: list[Node] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
 
+@dataclass
+class Element:
+    """Which blocks, from ``start`` to before ``end``, an element holds; ``aside`` if its own name or class sets it apart."""
+
+    tag: str
+    aside: bool
+    start: int
+    end: int = 0
+
+
 @dataclass
 class Block:
     text: str
@@ -53,21 +66,46 @@ class Block:
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    names = {n.lower() for found in NAMES.findall(attributes) for part in found for n in re.split(r"[\s_-]+", part)} if attributes else set()
+    names = {n.lower() for found in NAMES.findall(attributes) for part in found for n in part.split()} if attributes else set()
     return tag in ASIDE_TAGS or (tag == "header" and not in_article) or bool(names & ASIDE_NAMES)
 
 
+def _set_apart(blocks: list[Block], elements: list[Element]) -> None:
+    """Marks the blocks inside elements that are set apart, but for elements that hold the page's main text themselves."""
+    before = [0, *accumulate(len(block.text) for block in blocks)]
+    articles = [e for e in elements if e.tag in MAIN_TAGS]
+    article = max(articles, key=lambda e: before[e.end] - before[e.start], default=None)
+    low, high = (article.start, article.end) if article else (0, len(blocks))
+    change = [0] * (len(blocks) + 1)
+    for e in elements:
+        held = before[max(low, min(e.end, high))] - before[min(high, max(e.start, low))]
+        around = 2 * held > before[high] - before[low] and (article or e.tag not in ASIDE_TAGS - {"form"})
+        if e.aside and not around:
+            change[e.start] += 1
+            change[e.end] -= 1
+    for block, depth in zip(blocks, accumulate(change), strict=False):
+        block.aside = depth > 0
+
+
 def parse(page: str) -> tuple[Node, list[Block]]:
     """Tree and text blocks of a page; broken markup is closed where the page ends."""
-    root, blocks = Node("html", False), []
+    root, blocks = Node("html"), []
     open_nodes, mains, parts = [root], [False], []
+    elements, open_elements = [], [Element("html", False, 0)]
+    depths: dict[str, list[int]] = {}  # where the open elements of each name are
+
+    def close(depth: int) -> None:
+        for element in reversed(open_elements[depth:]):
+            element.end = len(blocks)
+            depths[element.tag].pop()
+        del open_nodes[depth:], mains[depth:], open_elements[depth:]
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             open_nodes[-1].blocks.append(len(blocks))
-            blocks.append(Block(text, open_nodes[-1].aside, mains[-1]))
+            blocks.append(Block(text, False, mains[-1]))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -80,20 +118,24 @@ def parse(page: str) -> tuple[Node, list[Block]]:
             continue
         flush()
         if token["end"]:
-            depth = next((i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag), None)
-            if depth:
-                del open_nodes[depth:], mains[depth:]
+            if depths.get(tag):
+                close(depths[tag][-1])
             continue
         while len(open_nodes) > 1 and open_nodes[-1].tag in CLOSES.get(tag, ()):
-            del open_nodes[-1], mains[-1]
+            close(len(open_nodes) - 1)
         if tag in VOID:
             continue
-        node = Node(tag, open_nodes[-1].aside or _is_aside(tag, token["attributes"], mains[-1]))
+        node = Node(tag)
+        elements.append(Element(tag, _is_aside(tag, token["attributes"], mains[-1]), len(blocks)))
+        open_elements.append(elements[-1])
+        depths.setdefault(tag, []).append(len(open_nodes))
         open_nodes[min(len(open_nodes), MAX_DEPTH - 1) - 1].children.append(node)
         open_nodes.append(node)
-        mains.append(mains[-1] or tag in ("article", "main"))
+        mains.append(mains[-1] or tag in MAIN_TAGS)
     parts.append(page[at:])
     flush()
+    close(1)
+    _set_apart(blocks, elements)
     return root, blocks
 
 

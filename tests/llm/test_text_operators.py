@@ -181,6 +181,17 @@ def main_text(page):
     return list(dom.main_blocks(dom.parse(page)[1], set()))
 
 
+def test_elements_around_the_main_text_are_kept():
+    story = "<div class='article-header'>Headline</div><p>A story of some length"
+    menu = "<div class='menu'>Home</div>"
+    for page in (
+        f"<body class='has-sidebar'>{menu}<article>{story}</article>",
+        f"<body class='sidebar'>{menu}<article>{story}</article>",
+        f"<form>{menu}<div>{story}</div></form>",
+    ):
+        assert main_text(page) == ["Headline", "A story of some length"]
+
+
 def test_deeply_nested_elements_close_only_themselves():
     deep = "<div>" * 100 + "Deep" + "</div>" * 100
     assert main_text(f"<div>Outside</div><article><div>{deep}<p>After</p></div><p>End</p></article>") == ["Deep", "After", "End"]

@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-The pages of a host are aligned with one page of that host by simple tree
-matching. Text that stays the same in its place on nearly all of them belongs
+The pages of a host are aligned with one page of that host, of middling length,
+by simple tree matching. Text that stays the same in its place on nearly all of them belongs
 to the template; what varies is content. Elements that HTML itself sets apart
 (menus, forms, footers, scripts) are left out on every page, also where a host
 has too few pages to compare.
@@ -51,8 +51,12 @@ def _constant_texts(batches):
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host`` with the keys of its template's texts, for hosts whose template has text outside set-apart elements."""
     different = pages.filter("host is not null and html != ''").withColumn("form", F.xxhash64("html"))
-    counts = different.groupBy("host").agg(F.count_distinct("form").alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES)
-    reference = different.groupBy("host").agg(F.min_by("html", F.struct(F.length("html"), "page_id")).alias("reference"))
+    size = F.length("html")
+    counts = different.groupBy("host").agg(F.count_distinct("form").alias("pages"), F.percentile_approx(size, 0.5).alias("middle"))
+    counts = saved(counts.filter(F.col("pages") >= TEMPLATE_PAGES), "hosts")
+    # A page of middling length, as the shortest may be a stub or an error page that no other resembles.
+    typical = F.min_by("html", F.struct(F.abs(size - F.col("middle")), "page_id"))
+    reference = different.join(counts, "host").groupBy("host").agg(typical.alias("reference"))
     compared = different.join(counts, "host").join(reference, "host")
     texts = map_batches(compared.select("host", "html", "reference"), _constant_texts, "host string, text_key long")
     constant = texts.groupBy("host", "text_key").count().join(counts, "host").filter(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))

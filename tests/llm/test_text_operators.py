@@ -177,6 +177,13 @@ def test_main_text(spark):
     assert (found[8], found[9]) == ("", "Alone")
 
 
+def test_a_stub_does_not_hide_the_template(spark):
+    page = "<html><div><b>Read more here</b></div><div><p>Story {0}<p>End {0}</div>"
+    rows = [(i, f"https://example.org/{i}", page.format(i)) for i in range(12)] + [(12, "https://example.org/12", "<p>Gone")]
+    found = {r["page_id"]: r["text"] for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story 3\n\nEnd 3" and found[12] == "Gone"
+
+
 def main_text(page):
     return list(dom.main_blocks(dom.parse(page)[1], set()))
 

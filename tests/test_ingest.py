@@ -152,10 +152,30 @@ def test_repeated_keys_and_deep_nesting_do_not_lose_messages(spark):
 
     # Made-up payloads: a key given twice, a deeply nested note, and nesting beyond any parser.
     twice = '{"date": "2024-01-01", "date": "2024-01-02", "standings": [{"rank": 2, "rank": 1, "deck_id": 7}]}'
-    deep = '{"standings": [{"rank": 1, "note": ' + "[" * 3000 + "]" * 3000 + "}]}"
+    deep = '{"standings": [{"rank": 1, "note": ' + "[" * 20_000 + "]" * 20_000 + "}]}"
     endless = '{"standings": ' + "[" * 2_000_000
     rows = [(i, 1, 1, None, p) for i, p in enumerate([twice, deep, endless])]
     feed = spark.createDataFrame(rows, "message_id long, tournament_id long, revision int, received_at timestamp, payload string")
     reasons = {r["message_id"]: r["reason"] for r in with_fault(feed).collect()}
     assert reasons == {0: None, 1: None, 2: "invalid_json"}
     assert {r[0]: r[1] for r in parsed_messages(feed).select("message_id", entry_count()).collect()} == {0: 1, 1: 1}
+
+
+def test_numbers_out_of_range_do_not_cost_an_event_its_results(spark, tmp_path):
+    """A valid message with a number no column can hold loads its other fields and replaces the event's rows."""
+    # Made-up message: 1e400 is valid JSON, but no stored number; neither is an integer of 6,000 digits.
+    payload = (
+        '{"date": "2024-01-02", "standings": [{"rank": 1, "deck_id": 7, "wins": 1e400},'
+        ' {"rank": 2, "deck_id": 8, "wins": 3, "losses": ' + "9" * 6000 + "}]}"
+    )
+    feed = spark.createDataFrame(
+        [(1, 5, 1, None, payload)], "message_id long, tournament_id long, revision int, received_at timestamp, payload string"
+    )
+    stored = spark.createDataFrame(
+        [(7, 4, None, 5, "ana", 1, 1, 1, None), (7, 1, None, 6, "ana", 1, 1, 1, None)],
+        "deck_id long, position int, date date, tournament_id long, player string, wins int, losses int, draws int, loaded_at timestamp",
+    )
+    results = I.build_results_store(stored, feed, str(tmp_path / "results"), str(tmp_path / "quarantine"))
+    rows = {(r["tournament_id"], r["position"], r["deck_id"], r["wins"], r["losses"]) for r in results.collect()}
+    assert rows == {(6, 1, 7, 1, 1), (5, 1, 7, None, None), (5, 2, 8, 3, None)}
+    assert not spark.read.parquet(f"{tmp_path}/quarantine/data").count()

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
+from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pytest
 
-from podium.llm import dom, ordinal, packing, pages, passage_dedup, piece_codec, private_data, quality_rules, similar_sets, top_vectors
+from podium.llm import (
+    conversation_trie, dom, near_vectors, ordinal, packing, pages, passage_dedup, piece_codec, private_data, quality_rules, radix_tree,
+    similar_sets, target_sampling, top_vectors,
+)
 
 SCHEMA = "doc_id long, text string, set_id string, text_length int"
 
@@ -243,3 +249,97 @@ def test_piece_ids_match_the_model_and_decode(spark, none, texts):
     assert [found[i]["ids"] for i in range(len(given))] == expected
     assert [found[i]["text"] for i in range(len(given))] == [(t or "").replace("▁", " ") for t in given]
     assert piece_codec.decode(piece_codec.encode(none, model), model).count() == 0
+
+
+def test_importance_resampling(spark, docs, none, texts):
+    target = spark.createDataFrame([(1, "The words of the target, of the TARGET"), (2, None), (3, "été")], "doc_id long, text string")
+
+    def features(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        runs = [" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
+        return len(words), [crc32(run.encode()) % 10_000 for run in runs]
+
+    ours = [features(t) for t in texts]
+    s, t = Counter(b for _, f in ours for b in f), Counter(b for r in target.collect() for b in features(r["text"])[1])
+    S, T = sum(s.values()), sum(t.values())
+    weights = [sum(math.floor(1000 * math.log((t[b] + 1) * (S + 10_000) / ((s[b] + 1) * (T + 10_000)))) for b in f) for _, f in ours]
+    noise = lambda i: math.floor(-1000 * math.log(-math.log((int(hashlib.sha256(f"42:{i}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32)))
+    scores = [w + noise(i) for i, w in enumerate(weights)]
+    able = sorted((-score, i) for i, score in enumerate(scores) if ours[i][0] >= 20)
+    ranks = {i: rank for rank, (_, i) in enumerate(able[: 5 * len(able) // 100], 1)}
+
+    found = target_sampling.resample(docs, target).collect()
+    expected = {(i, len(ours[i][1]), weights[i], scores[i], ranks.get(i)) for i in range(len(texts))}
+    assert {(r["doc_id"], r["n_features"], r["weight"], r["score"], r["rank"]) for r in found} == expected and ranks
+    assert target_sampling.resample(none, target).count() == 0
+
+
+def trie_of(conversations):
+    """Every opening with its members, children, leaves below it and saved words, by plain comparison."""
+    openings = {tuple(turns[:d]) for turns in conversations.values() for d in range(len(turns) + 1)}
+    members = {o: sorted(c for c, turns in conversations.items() if tuple(turns[: len(o)]) == o) for o in openings}
+    rows = set()
+    for o in openings:
+        below = [p for p in openings if p[: len(o)] == o]
+        leaves = [p for p in below if not any(len(q) == len(p) + 1 and q[: len(p)] == p for q in below)]
+        saved = sum((len(members[p]) - 1) * len(words_of(p[-1][1])) for p in below if p)
+        ends = ",".join(str(c) for c in members[o] if len(conversations[c]) == len(o))
+        rows.add((
+            members[o][0], len(o), members[o[:-1]][0] if o else None, len(members[o]), sum(len(p) == len(o) + 1 for p in below),
+            len(leaves), saved, hashlib.sha256(ends.encode()).hexdigest(),
+        ))
+    return rows
+
+
+@pytest.mark.parametrize("tree_bytes", [2**22, 100])
+def test_conversation_trie(spark, monkeypatch, tree_bytes):
+    # Made-up chat turns with few different words, so that many openings are shared.
+    rnd = random.Random(9)
+    conversations = {c: [(rnd.choice("ua"), "hi " * rnd.randrange(3)) for _ in range(rnd.randrange(6))] for c in range(-20, 400)}
+    conversations |= {c: [("u", "same")] * 7 for c in range(1000, 1600)} | {2000: [("u", f"{i} x") for i in range(300)]}
+    conversations |= {3000 + i: [("u", "same"), ("a", f"one of many {i}")] for i in range(300)}
+    turns = [(c, t, role, text or None, "own") for c, made in conversations.items() for t, (role, text) in enumerate(made)]
+    turns = spark.createDataFrame([*turns, (None, 1, "u", "x", "own")], "conv_id long, turn int, role string, text string, node string")
+    ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
+    monkeypatch.setattr(conversation_trie, "_trees", partial(conversation_trie._trees, tree_bytes=tree_bytes))
+    found = [tuple(r) for r in conversation_trie.conversation_nodes(turns.repartition(5), ids).collect()]
+    assert len(found) == len(set(found)) and set(found) == trie_of(conversations)
+    assert conversation_trie.conversation_nodes(turns.limit(0)).count() == 0
+
+
+def test_radix_tree_layouts():
+    tree, rnd = radix_tree.RadixTree(), random.Random(2)
+    keys = {bytes(rnd.choices(range(256), k=rnd.randrange(1, 5))) for _ in range(3000)} | {b"", b"long" * 50, b"long" * 49}
+    for key in keys:
+        tree.insert(key, key)
+    found, waiting = [], [(tree.root, b"")]
+    while waiting:
+        node, before = waiting.pop()
+        before += node.span
+        found += [before] if node.value == before else []
+        waiting += [(child, before) for child in (node.children.nodes if node.children else [])]
+    assert sorted(found) == sorted(keys)
+
+
+def test_near_vectors(spark, monkeypatch):
+    rnd = np.random.default_rng(4)
+    vectors = rnd.standard_normal((900, 24))
+    # Groups of near copies of every closeness, a large group, and exact copies.
+    vectors[300:600] = vectors[:300] + rnd.standard_normal((300, 24)) * rnd.uniform(0.05, 0.6, (300, 1))
+    vectors[600:800] = vectors[600] + rnd.standard_normal((200, 24)) * 0.1
+    vectors[800:860] = vectors[0]
+    rows = [(i, v.tolist(), "own") for i, v in enumerate(vectors)]
+    odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] * 24, [1.0, 2.0], [2.0, 4.0], [1e-200, 2e-200]]
+    rows += [(1000 + i, v, "own") for i, v in enumerate(odd)]
+    given = spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string")
+    monkeypatch.setattr(near_vectors, "LEAF", 60)
+    monkeypatch.setattr(near_vectors, "BLOCK", 70)
+    found = {r["vec_id"]: r for r in near_vectors.near_vectors(given).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    counted = np.array([found[i]["n_links"] for i in range(900)])
+    assert (counted <= links).all() and counted.sum() >= 0.97 * links.sum()
+    assert {found[i]["component_id"] for i in range(600, 800)} == {600} and found[830]["component_id"] == 0
+    assert [found[1000 + i]["n_links"] for i in range(8)] == [0, 0, 0, 0, 0, 2, 2, 2]
+    assert found[1007]["component_id"] == 1005 and len(found) == 908
+    assert near_vectors.near_vectors(given.limit(0)).count() == 0

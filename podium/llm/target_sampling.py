@@ -150,7 +150,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     drawn = F.lit((per_task.agg(F.sum("eligible")).first()[0] or 0) * percent // 100)
     rank = F.col("first") + F.col("place").bitwiseAND(2**33 - 1) + 1
     return ordered.withColumn("task", task).join(F.broadcast(firsts), "task").select(
-        "doc_id", "n_words", "n_features", "weight", "score", F.when(rank <= drawn, rank).alias("rank")
+        "doc_id", "n_features", "weight", "score", F.when(rank <= drawn, rank).alias("rank"), "n_words"
     )
 
 

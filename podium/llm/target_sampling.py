@@ -136,7 +136,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     """
     gains = bucket_gains(feature_counts(docs), feature_counts(target))
     schema = "doc_id long, n_words long, n_features long, weight long"
-    weighed = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), _weights(gains), schema)
+    # Written before the sort, which reads its input twice.
+    weighed = saved(map_batches(docs.select(F.col("doc_id").cast("long"), "text"), _weights(gains), schema), "weighed")
     eligible = F.col("n_words") >= least_words
     scored = weighed.withColumn("score", F.col("weight") + _noise(seed))
     # Row numbers of a sorted table hold the task and the place in it; a count per task turns them into ranks.

@@ -33,20 +33,18 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(registry: DataFrame, latest: DataFrame) -> DataFrame:
-    """Merge the winning change of each id into the registry (``deck_id, deck``).
+    """Merge the winning change of each id into the registry, which keeps its columns.
 
     Ids without a change keep their rows (repeats included); an insert or
-    update renames every row of its id, or adds one row for a new id; a delete
-    removes the id.
+    update renames every row of its id, or adds one row for a new id, created
+    when the change took effect; a delete removes the id.
     """
-    base = registry.select("deck_id", "deck")
-    upserts = latest.where(F.col("op").isin(INSERT, UPDATE)).select("deck_id", F.col("deck").alias("_new"))
-    untouched = base.join(latest.select("deck_id"), on="deck_id", how="left_anti")
-    renamed = base.select("deck_id").join(upserts, on="deck_id", how="inner").select(
-        "deck_id", F.col("_new").alias("deck")
-    )
-    added = upserts.join(base.select("deck_id").distinct(), on="deck_id", how="left_anti").select(
-        "deck_id", F.col("_new").alias("deck")
+    upserts = latest.where(F.col("op").isin(INSERT, UPDATE)).select("deck_id", F.col("deck").alias("_new"), "changed_at")
+    untouched = registry.join(latest.select("deck_id"), on="deck_id", how="left_anti").select(registry.columns)
+    renamed = registry.join(upserts.drop("changed_at"), on="deck_id").withColumn("deck", F.col("_new")).select(registry.columns)
+    known = {"deck_id": F.col("deck_id"), "deck": F.col("_new"), "created_at": F.col("changed_at")}
+    added = upserts.join(registry.select("deck_id").distinct(), on="deck_id", how="left_anti").select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in registry.schema]
     )
     return untouched.unionByName(renamed).unionByName(added)
 

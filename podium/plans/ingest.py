@@ -4,7 +4,8 @@ Jobs that write take the folder to publish into; the ``(spark, root)`` forms
 publish under the session's shared checkpoint folder and return what they
 published, read back. Publishing goes through ``podium.sources.store``: a new
 version is written completely and only then committed, so readers never see
-half a table and a rerun after a failure simply commits again.
+half a table and a rerun after a failure simply commits again. Report jobs run
+on a folder of published tables as on the store they came from.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from podium.operators import stats as S
 from podium.operators.points import quadrant_thresholds, scatter_points
 from podium.session import work_dir
 from podium.sources import store
-from podium.sources.tables import is_empty, require_columns, scan_table, scan_tables
+from podium.sources.tables import is_empty, require_columns, scan_table, scan_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +29,19 @@ FACT = "tournaments_fact"
 DIM = "decks_dim"
 FEED = "standings_feed"
 CHANGES = "deck_changes"
+EVENTS = "tournaments"
+QUARANTINE = "feed_quarantine"
 FACT_COLUMNS = ["deck_id", "position", "date", "tournament_id", "player", "wins", "losses", "draws", "loaded_at"]
 
 
+def release_over(spark: SparkSession, root: str, published: str) -> store.Release:
+    """A release in ``published`` where readers also find the tables of the store ``root`` that were never replaced."""
+    release = store.Release(spark, published)
+    for name in {FACT, DIM, EVENTS, FEED, CHANGES} - set(store.released_tables(spark, published)):
+        release.link(name, table_path(root, name))
+    return release
+
+
 # --- standings feed ------------------------------------------------------------
 
 
@@ -75,19 +86,20 @@ def refreshed_results(fact: DataFrame, feed: DataFrame) -> tuple[DataFrame, Data
     return kept.select(*FACT_COLUMNS).unionByName(typed), quarantine
 
 
-def build_results_store(fact: DataFrame, feed: DataFrame, results_root: str, quarantine_root: str) -> DataFrame:
-    """Publish the refreshed results table and the quarantine; return the results."""
+def build_results_store(fact: DataFrame, feed: DataFrame, release: store.Release) -> DataFrame:
+    """Write the refreshed results table and the quarantine to ``release``; return the results."""
     results, quarantine = refreshed_results(fact, feed)
-    store.publish(quarantine, quarantine_root)
-    version = store.publish(results, results_root)
-    return fact.sparkSession.read.parquet(store.data_path(results_root, version))
+    release.write(QUARANTINE, quarantine)
+    return release.write(FACT, results)
 
 
 def results_store_build(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the results table from the standings feed and return the published table."""
     t = scan_tables(spark, root, [FACT, FEED])
-    out = work_dir(spark, "results_store", fresh=True)
-    return build_results_store(t[FACT], t[FEED], f"{out}/{FACT}", f"{out}/feed_quarantine")
+    release = release_over(spark, root, work_dir(spark, "results_store", fresh=True))
+    results = build_results_store(t[FACT], t[FEED], release)
+    release.commit()
+    return results
 
 
 # --- registry ------------------------------------------------------------------
@@ -107,17 +119,18 @@ WHERE l.op IN ('insert', 'update') AND l.deck_id NOT IN (SELECT deck_id FROM dec
 """
 
 
-def upsert_registry(registry: DataFrame, changes: DataFrame, registry_root: str) -> DataFrame:
-    """Publish the registry with the change log merged in; return it."""
-    merged = RG.apply_changes(registry, RG.latest_changes(changes))
-    version = store.publish(merged, registry_root)
-    return registry.sparkSession.read.parquet(store.data_path(registry_root, version))
+def upsert_registry(registry: DataFrame, changes: DataFrame, release: store.Release) -> DataFrame:
+    """Write the registry with the change log merged in to ``release``; return it."""
+    return release.write(DIM, RG.apply_changes(registry, RG.latest_changes(changes)))
 
 
 def deck_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the deck change log to the registry (latest change per id wins)."""
+    """Apply the deck change log to the registry (latest change per id wins) and publish it."""
     t = scan_tables(spark, root, [DIM, CHANGES])
-    return upsert_registry(t[DIM], t[CHANGES], work_dir(spark, "deck_registry", fresh=True))
+    release = release_over(spark, root, work_dir(spark, "deck_registry", fresh=True))
+    merged = upsert_registry(t[DIM], t[CHANGES], release)
+    release.commit()
+    return merged.select("deck_id", "deck")
 
 
 DECK_DIM_HISTORY_SQL = """
@@ -145,18 +158,44 @@ FROM tournaments_fact GROUP BY ALL
 """
 
 
-def compact_results(fact: DataFrame, results_root: str) -> DataFrame:
-    """Publish the results without re-scraped copies (earliest load kept); return it."""
+def compact_results(fact: DataFrame, release: store.Release) -> DataFrame:
+    """Write the results without re-scraped copies (earliest load kept) to ``release``; return them."""
     keys = [c for c in FACT_COLUMNS if c != "loaded_at"]
-    compacted = fact.groupBy(*keys).agg(F.min("loaded_at").alias("loaded_at")).select(*FACT_COLUMNS)
-    version = store.publish(compacted, results_root)
-    return fact.sparkSession.read.parquet(store.data_path(results_root, version))
+    return release.write(FACT, fact.groupBy(*keys).agg(F.min("loaded_at").alias("loaded_at")).select(*FACT_COLUMNS))
 
 
 def fact_dedup_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct result, keeping its earliest load time."""
-    fact = scan_table(spark, root, FACT)
-    return compact_results(fact, work_dir(spark, "results_compacted", fresh=True))
+    """One row per distinct result, keeping its earliest load time, published as the results table."""
+    release = release_over(spark, root, work_dir(spark, "results_compacted", fresh=True))
+    compacted = compact_results(scan_table(spark, root, FACT), release)
+    release.commit()
+    return compacted
+
+
+# --- nightly run -----------------------------------------------------------------
+
+
+def refresh_store(spark: SparkSession, root: str, published: str) -> DataFrame:
+    """The nightly run: load the feed, compact the results, merge deck changes, report on what came out.
+
+    Feed and change log come from the store ``root``; results and registry from the last release in ``published``, or
+    from ``root`` in the first run. Each step reads what the step before wrote. Readers of ``published`` see results,
+    registry, quarantine and report of a run together once all are complete; a run that fails changes nothing for
+    them. Another run over the same feed and log publishes the same rows again.
+    """
+    earlier = published if store.released_tables(spark, published) else root
+    release = release_over(spark, root, published)
+    loaded = build_results_store(scan_table(spark, earlier, FACT), scan_table(spark, root, FEED), release)
+    results = compact_results(loaded, release)
+    registry = upsert_registry(scan_table(spark, earlier, DIM), scan_table(spark, root, CHANGES), release)
+    release.write("performance_report", S.performance_report(results, registry))
+    release.commit()
+    return S.report_order(scan_table(spark, published, "performance_report"))
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The report after a whole nightly run over the store."""
+    return refresh_store(spark, root, work_dir(spark, "nightly", fresh=True))
 
 
 # --- dashboard -------------------------------------------------------------------

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.sources import store
+
 # Columns each report job reads, with the Spark type it expects.
 REPORT_COLUMNS = [
     ("tournaments_fact", "deck_id", "bigint"),
@@ -30,16 +32,22 @@ def table_path(root: str, name: str) -> str:
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored Parquet table, failing with its path when it is missing.
 
-    The scan is lazy apart from Parquet footer discovery; filters and column
-    selections applied later are pushed into it by the optimizer.
+    ``root`` is a plain store or a folder of releases, of which the latest
+    counts. The scan is lazy apart from Parquet footer discovery; filters and
+    column selections applied later are pushed into it by the optimizer.
     """
     path = table_path(root, name)
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise MissingTableError(f"table {name!r} not found at {path}") from exc
-        raise
+        if not store.is_missing_path(exc):
+            raise
+    try:
+        return spark.read.parquet(store.released_tables(spark, root).get(name, path))
+    except AnalysisException as exc:
+        if not store.is_missing_path(exc):
+            raise
+        raise MissingTableError(f"table {name!r} not found at {path}") from exc
 
 
 def scan_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:

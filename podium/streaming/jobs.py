@@ -260,7 +260,7 @@ def run_deck_changes_upsert(spark: SparkSession, root: str, checkpoint: str, sin
     State: the winning change per deck id (greatest changed_at, then
     change_id), so a change that arrives after a later one has no effect.
     """
-    dim = scan_table(spark, root, DIM)
+    dim = scan_table(spark, root, DIM).select("deck_id", "deck")
     changes_schema = scan_table(spark, root, CHANGES).schema
     latest = RG.latest_changes(stream_table(spark, root, CHANGES, changes_schema))
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 
+import duckdb
 import pytest
 
 import brute
 from comparing import diff, duck, same_rows
 from podium.plans import ingest as I
-from podium.sources.tables import MissingTableError
+from podium.plans import reports as R
+from podium.sources.store import Release
+from podium.sources.tables import MissingTableError, scan_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -67,11 +70,11 @@ def test_results_store_build_matches_plain_python_and_is_idempotent(spark, data_
     root = f"{data_root}/{folder}"
     fact = spark.read.parquet(f"{root}/tournaments_fact.parquet")
     feed = spark.read.parquet(f"{root}/standings_feed.parquet")
-    first = I.build_results_store(fact, feed, str(tmp_path / "r1"), str(tmp_path / "q1"))
+    first = I.build_results_store(fact, feed, Release(spark, str(tmp_path)))
     actual = [tuple(r) for r in first.collect()]
     expected = brute.refreshed_fact(brute.rows(root, "tournaments_fact"), brute.rows(root, "standings_feed"))
     assert same_rows(actual, expected), diff(actual, expected)
-    second = I.build_results_store(first, feed, str(tmp_path / "r2"), str(tmp_path / "q2"))
+    second = I.build_results_store(first, feed, Release(spark, str(tmp_path)))
     assert same_rows([tuple(r) for r in second.collect()], actual)
 
 
@@ -83,9 +86,10 @@ def test_deck_dim_upsert_matches_sql_and_reruns_stably(spark, data_root, folder,
     assert same_rows(actual, expected), diff(actual, expected)
     dim = spark.read.parquet(f"{root}/decks_dim.parquet")
     changes = spark.read.parquet(f"{root}/deck_changes.parquet")
-    once = I.upsert_registry(dim, changes, str(tmp_path / "a"))
-    twice = I.upsert_registry(once, changes, str(tmp_path / "b"))
-    assert same_rows([tuple(r) for r in twice.collect()], actual)
+    once = I.upsert_registry(dim, changes, Release(spark, str(tmp_path)))
+    twice = I.upsert_registry(once, changes, Release(spark, str(tmp_path)))
+    assert twice.columns == dim.columns
+    assert same_rows([tuple(r) for r in twice.select("deck_id", "deck").collect()], actual)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -175,7 +179,46 @@ def test_numbers_out_of_range_do_not_cost_an_event_its_results(spark, tmp_path):
         [(7, 4, None, 5, "ana", 1, 1, 1, None), (7, 1, None, 6, "ana", 1, 1, 1, None)],
         "deck_id long, position int, date date, tournament_id long, player string, wins int, losses int, draws int, loaded_at timestamp",
     )
-    results = I.build_results_store(stored, feed, str(tmp_path / "results"), str(tmp_path / "quarantine"))
+    results = I.build_results_store(stored, feed, Release(spark, str(tmp_path)))
     rows = {(r["tournament_id"], r["position"], r["deck_id"], r["wins"], r["losses"]) for r in results.collect()}
     assert rows == {(6, 1, 7, 1, 1), (5, 1, 7, None, None), (5, 2, 8, 3, None)}
-    assert not spark.read.parquet(f"{tmp_path}/quarantine/data").count()
+    assert not spark.read.parquet(f"{tmp_path}/feed_quarantine/data").count()
+
+
+def nightly_expected(root: str) -> list[tuple]:
+    """The report over the refreshed, compacted results and the merged registry, by plain Python and SQL."""
+    results = {}
+    for *result, loaded_at in brute.refreshed_fact(brute.rows(root, "tournaments_fact"), brute.rows(root, "standings_feed")):
+        results[tuple(result)] = loaded_at
+    con = duckdb.connect()
+    con.execute("CREATE TABLE tournaments_fact (deck_id BIGINT, position INT, date DATE)")
+    con.executemany("INSERT INTO tournaments_fact VALUES (?, ?, ?)", [r[:3] for r in results])
+    con.execute("CREATE TABLE decks_dim (deck_id BIGINT, deck VARCHAR)")
+    con.executemany("INSERT INTO decks_dim VALUES (?, ?)", duck(root, I.DECK_DIM_UPSERT_SQL))
+    return con.execute(R.PERFORMANCE_REPORT_SQL).fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_nightly_run_is_repeatable_and_readable_by_report_jobs(spark, data_root, folder, tmp_path, monkeypatch):
+    root, published = f"{data_root}/{folder}", str(tmp_path / "published")
+    read = lambda name: [tuple(r) for r in scan_table(spark, published, name).collect()]
+    first = [tuple(r) for r in I.refresh_store(spark, root, published).collect()]
+    expected = nightly_expected(root)
+    assert same_rows(first, expected), diff(first, expected)
+    assert [r[1:4:2] for r in first] == [r[1:4:2] for r in expected]
+    assert same_rows([tuple(r) for r in R.performance_report(spark, published).collect()], expected)
+    assert R.country_performance_report(spark, published).count()  # reads a table that no run replaces
+
+    results, registry, quarantine = read("tournaments_fact"), read("decks_dim"), read("feed_quarantine")
+    again = [tuple(r) for r in I.refresh_store(spark, root, published).collect()]
+    assert same_rows(again, first)
+    assert same_rows(read("tournaments_fact"), results) and same_rows(read("decks_dim"), registry)
+    assert same_rows(read("feed_quarantine"), quarantine)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(I.S, "performance_report", stopped)
+    with pytest.raises(RuntimeError):
+        I.refresh_store(spark, f"{data_root}/sf0.01", published)
+    assert same_rows(read("tournaments_fact"), results) and same_rows(read("performance_report"), first)

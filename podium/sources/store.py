@@ -60,14 +60,16 @@ def is_missing_path(error: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
 
 
-def latest_commit(spark: SparkSession, root: str) -> tuple[str, dict] | None:
-    """Version and metadata of the newest commit, or None if nothing is committed."""
+def latest_commit(spark: SparkSession, root: str, before: str | None = None) -> tuple[str, dict] | None:
+    """Version and metadata of the newest commit (older than version ``before``), or None if there is none."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(commits_path(root))
     except AnalysisException as error:
         if is_missing_path(error):
             return None
         raise
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
     row = commits.orderBy(F.desc("version")).select("version", "meta").first()
     if row is None:
         return None

@@ -14,12 +14,16 @@ Every job follows one pattern:
 
 ``run_*`` functions take explicit source, checkpoint and sink locations and
 run until the available input is consumed (``availableNow``); they can equally
-be started with a processing-time trigger and left running.
+be started with a processing-time trigger and left running. The
+``(spark, root)`` forms keep both locations for each store under the shared
+folder (``stream_home``), so a later call reads only files that are new.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +41,8 @@ FACT = "tournaments_fact"
 DIM = "decks_dim"
 FEED = "standings_feed"
 CHANGES = "deck_changes"
+# Raised whenever a job keeps its progress or its output in another form.
+STATE_VERSION = 1
 LATE_AFTER = "31 days"  # 30 days after the event day ends
 
 
@@ -52,6 +58,22 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
     return reader.parquet(path)
 
 
+def stream_home(spark: SparkSession, job: str, root: str, streamed: str, static: Sequence[str] = ()) -> str:
+    """The folder where ``job`` keeps its progress over the store ``root``, the same in every call.
+
+    A job starts anew when a table it joins (``static``) has changed, or when the streamed table is one file that was
+    replaced; new files in a table's folder are what it resumes with. Only file names, sizes and times are read.
+    """
+    kept = hashlib.sha1(root.encode("utf-8"))
+    for name in (streamed, *static):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+        files = files.select("path", "length", F.unix_micros("modificationTime").alias("at"))
+        if name == streamed:
+            files = files.where(F.col("path").endswith(f"/{name}.parquet"))
+        kept.update(repr(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "at").cast("decimal(38,0)"))).first()).encode())
+    return work_dir(spark, job, f"state-v{STATE_VERSION}", kept.hexdigest()[:16])
+
+
 def _batch_version(batch_id: int) -> str:
     return f"batch-{batch_id:020d}"
 
@@ -101,7 +123,7 @@ def run_performance_report(spark: SparkSession, root: str, checkpoint: str, sink
 
 def streaming_performance_report(spark: SparkSession, root: str) -> DataFrame:
     """The report kept current from the results stream; the final report is returned."""
-    base = work_dir(spark, "stream_report", fresh=True)
+    base = stream_home(spark, "stream_report", root, FACT, [DIM])
     return run_performance_report(spark, root, f"{base}/checkpoint", f"{base}/report")
 
 
@@ -160,7 +182,7 @@ def run_daily_appearances(
 
 def streaming_daily_appearances(spark: SparkSession, root: str) -> DataFrame:
     """Daily appearances per label from the results stream, late results left out."""
-    base = work_dir(spark, "stream_daily", fresh=True)
+    base = stream_home(spark, "stream_daily", root, FACT, [DIM])
     return run_daily_appearances(spark, root, f"{base}/checkpoint", f"{base}/daily", f"{base}/late_results")
 
 
@@ -220,7 +242,7 @@ def run_feed_ingest(spark: SparkSession, root: str, checkpoint: str, sink: str,
 
 def streaming_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Result rows loaded continuously from the standings feed."""
-    base = work_dir(spark, "stream_feed", fresh=True)
+    base = stream_home(spark, "stream_feed", root, FEED)
     return run_feed_ingest(spark, root, f"{base}/checkpoint", f"{base}/results", f"{base}/quarantine")
 
 
@@ -247,7 +269,7 @@ def run_live_top8(spark: SparkSession, root: str, checkpoint: str, sink: str, qu
 
 def live_event_top8(spark: SparkSession, root: str) -> DataFrame:
     """Each event's current top 8 from the standings stream."""
-    base = work_dir(spark, "stream_top8", fresh=True)
+    base = stream_home(spark, "stream_top8", root, FEED)
     return run_live_top8(spark, root, f"{base}/checkpoint", f"{base}/top8", f"{base}/quarantine")
 
 
@@ -273,5 +295,5 @@ def run_deck_changes_upsert(spark: SparkSession, root: str, checkpoint: str, sin
 
 def streaming_deck_changes_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The registry after streaming the change log into it."""
-    base = work_dir(spark, "stream_registry", fresh=True)
+    base = stream_home(spark, "stream_registry", root, CHANGES, [DIM])
     return run_deck_changes_upsert(spark, root, f"{base}/checkpoint", f"{base}/decks_dim")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from comparing import diff, duck, same_rows
 from podium.plans import ingest as I
 from podium.plans import reports as R
 from podium.streaming import jobs as J
+from podium.streaming import live_report
 
 DAILY_SQL = J.STREAMING_DAILY_APPEARANCES_SQL
 
@@ -137,3 +139,57 @@ def test_daily_appearances_do_not_depend_on_how_rows_lie_in_files(spark, sf0001,
     whole = [tuple(r) for r in jobs.streaming_daily_appearances(spark, sf0001).collect()]
     split = [tuple(r) for r in jobs.streaming_daily_appearances(spark, root).collect()]
     assert same_rows(split, whole), diff(split, whole)
+
+
+def refreshed_report(root: str, messages: list[dict]) -> list[tuple]:
+    """The report over the stored results after all ``messages``, by plain Python and SQL."""
+    con = duckdb.connect()
+    con.execute("CREATE TABLE tournaments_fact (deck_id BIGINT, position INT, date DATE)")
+    results = brute.refreshed_fact(brute.rows(root, "tournaments_fact"), messages)
+    con.executemany("INSERT INTO tournaments_fact VALUES (?, ?, ?)", [r[:3] for r in results])
+    con.execute(f"CREATE VIEW decks_dim AS SELECT * FROM read_parquet('{root}/decks_dim.parquet')")
+    return con.execute(R.PERFORMANCE_REPORT_SQL).fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_live_report_takes_back_what_corrections_replace(spark, data_root, folder, tmp_path):
+    source, root = f"{data_root}/{folder}", str(tmp_path / "store")
+    for name in ("tournaments_fact", "decks_dim"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    feed = spark.read.parquet(f"{source}/standings_feed.parquet")
+    # Made-up messages: a correction without any entry, a newer revision that arrives first, and copies of all messages.
+    row = feed.where("payload is not null and tournament_id is not null").orderBy("message_id").first().asDict()
+    empty = row | {"message_id": 10**9, "revision": 99, "payload": '{"standings": []}'}
+    late = row | {"message_id": 10**9 + 1, "revision": 98}
+    extra = spark.createDataFrame([empty, late], feed.schema)
+    copies = feed.withColumn("message_id", F.col("message_id") + 2 * 10**9)
+    parts = [feed.where("message_id % 2 = 1").unionByName(extra), feed.where("message_id % 2 = 0"), copies]
+    seen = []
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/standings_feed.parquet")
+        seen += [r.asDict() for r in part.collect()]
+        actual, expected = _rows(live_report.live_report_from_feed(spark, root)), refreshed_report(source, seen)
+        assert same_rows(actual, expected), diff(actual, expected)
+    home = J.stream_home(spark, "live_report", root, "standings_feed", ["tournaments_fact", "decks_dim"])
+    versions = spark.read.json(f"{home}/report/_commits").count()
+    assert versions == 4  # before any message, and one batch for each new file
+    assert same_rows(_rows(live_report.live_report_from_feed(spark, root)), expected)
+    assert spark.read.json(f"{home}/report/_commits").count() == versions
+    bad = [m for m in seen if brute.fault(m["payload"])]
+    assert spark.read.parquet(f"{home}/quarantine/data").count() == len(bad)
+
+
+def test_registered_streams_resume(spark, sf0001, tmp_path):
+    root = str(tmp_path / "store")
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("tournaments_fact", "decks_dim", "standings_feed", "deck_changes")}
+    tables["decks_dim"].write.parquet(f"{root}/decks_dim.parquet")
+    jobs = [J.streaming_performance_report, J.streaming_feed_ingest, J.streaming_deck_changes_upsert]
+    whole = [_rows(job(spark, sf0001)) for job in jobs]
+    for half in (0, 1):
+        for name, key in (("tournaments_fact", "loaded_at"), ("standings_feed", "message_id"), ("deck_changes", "change_id")):
+            tables[name].where(F.pmod(F.xxhash64(key), F.lit(2)) == half).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+        found = [_rows(job(spark, root)) for job in jobs]
+    for actual, expected in zip(found, whole, strict=True):
+        assert same_rows(actual, expected), diff(actual, expected)
+    home = J.stream_home(spark, "stream_report", root, "tournaments_fact", ["decks_dim"])
+    assert spark.read.json(f"{home}/report/_commits").count() == 2

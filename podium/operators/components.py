@@ -12,12 +12,14 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import shared_root
+from podium.session import remove_step, shared_root, write_step
 
 
 def _written(df: DataFrame, folder: str, step: int) -> DataFrame:
     path = f"{folder}/step={step}"
-    df.write.parquet(path)
+    write_step(df, path)
+    if step:
+        remove_step(df.sparkSession, f"{folder}/step={step - 1}")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

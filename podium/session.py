@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a report job wants at any scale: adaptive execution re-plans joins
 # from runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -94,6 +94,30 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_step(df: DataFrame, path: str) -> None:
+    """Write an intermediate result, and let go of its shuffle files at once.
+
+    Spark otherwise keeps them until the driver happens to collect garbage, by
+    which time a job of many steps has filled the executors' disks.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
+def remove_step(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_step`` wrote in this run and nothing reads any more."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 _SHIPPED: set[str] = set()
 
 

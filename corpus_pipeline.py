@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and
 the folder of the stored tables. All but the last return documents with their
-original columns.
+original columns. A stage's result has to be written before the next stage is
+called, which removes the intermediates of those before it.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import packing, passage_dedup, private_data, quality_rules, similar_sets
+from podium.llm.common import Leftovers
 from podium.session import shared_root
 from podium.sources.tables import scan_table
 
 
+_LEFTOVERS = Leftovers()
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     """``n_chars`` brought in line with a changed text, where the table has it."""
     if "n_chars" not in docs.columns:
@@ -26,27 +31,27 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.keep_good(docs)
+    return _LEFTOVERS.stage(lambda: quality_rules.keep_good(docs), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
-    return similar_sets.first_of_each_group(docs)
+    return _LEFTOVERS.stage(lambda: similar_sets.first_of_each_group(docs), docs)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that occur earlier."""
-    return _with_length(passage_dedup.drop_repeats(docs))
+    return _LEFTOVERS.stage(lambda: _with_length(passage_dedup.drop_repeats(docs)), docs)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with personal data masked."""
-    return _with_length(private_data.redact(docs))
+    return _LEFTOVERS.stage(lambda: _with_length(private_data.redact(docs)), docs)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token sequences of fixed length, with the documents in each."""
-    return packing.packed_sequences(docs, packing.default_vocabulary())
+    return _LEFTOVERS.stage(lambda: packing.packed_sequences(docs, packing.default_vocabulary()), docs)
 
 
 STAGES = [

@@ -79,9 +79,12 @@ class OrdinalModel:
 
     @classmethod
     def fit(cls, texts: list[bytes], grades: list[int], penalty: float = 1e-3) -> OrdinalModel:
-        """Penalised maximum likelihood by Adam steps on the whole sample."""
-        grade = np.array(grades)
-        levels = int(grade.max())
+        """Penalised maximum likelihood by Adam steps on the whole sample; without two grades, the same chance for every text."""
+        grade = np.array(grades, np.int64)
+        levels = max(1, int(grade.max(initial=0)))
+        if len(np.unique(grade)) < 2:
+            share = ((grade[:, None] > np.arange(levels)).sum(0) + 1) / (len(grade) + 2)
+            return cls(np.zeros(BUCKETS + SHAPES, np.float32), np.log((1 - share) / share))
         rows = [features(t) for t in texts]
         owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
         bucket, value = (np.concatenate(side) for side in zip(*rows, strict=True))
@@ -130,7 +133,7 @@ class OrdinalModel:
 def fit_grades(docs: DataFrame, grades: DataFrame, limit: int = TRAINING_TEXTS) -> OrdinalModel:
     """Fits on at most ``limit`` labelled texts (``grades``: ``doc_id``, ``grade`` from 0), chosen by a hash of their id."""
     chosen = grades.filter("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade").limit(limit).collect()
     return OrdinalModel.fit([(r["text"] or "").encode() for r in rows], [r["grade"] for r in rows])
 
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.common import ROW, map_batches, numbered, saved
+from podium.llm.common import ROW, map_batches, numbered, plain_names, saved
 from podium.llm.repeats import BEFORE, CONTEXT, LENGTH, WIDTH, anchors, maximal_repeats, padded
 from podium.llm.shingles import mixed
 from podium.sources.tables import scan_table
@@ -213,8 +213,9 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without the repeated passages in ``text``; characters cut in half are dropped whole."""
-    spanned = _with_spans(docs).select(*docs.columns, "spans")
-    return map_batches(spanned, _cut, docs.schema)
+    named = plain_names(docs)
+    spanned = _with_spans(named).select(*named.columns, "spans")
+    return map_batches(spanned, _cut, named.schema).toDF(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

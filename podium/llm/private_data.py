@@ -109,7 +109,7 @@ class Finder:
     def _ip(self, text, at, free, out) -> None:
         match = IP.match(text, at)
         free["ip"] = match.end() if match else DIGITS.match(text, at).end()
-        if match and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.groups()):
+        if match and all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.groups()):
             out.append(("ip", at, match.end()))
 
     def _card(self, text, at, free, out) -> None:

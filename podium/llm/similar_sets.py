@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.common import ROW, map_batches, numbered, saved
+from podium.llm.common import ROW, map_batches, numbered, plain_names, saved
 from podium.llm.shingles import Threshold, bitmap, mixed, shingle_set, signatures
 from podium.operators.components import connected_components
 from podium.sources.tables import scan_table
@@ -257,9 +257,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 def first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each component, that with the smallest ``doc_id``."""
-    rows = numbered(docs)
+    rows = numbered(plain_names(docs))
     kept = _placed(rows, words, percent).filter(F.col(ROW) == F.col("first")[ROW]).select(ROW)
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    return rows.join(kept, ROW, "left_semi").drop(ROW).toDF(*docs.columns)
 
 
 def document_similarity(spark: SparkSession, root: str) -> DataFrame:

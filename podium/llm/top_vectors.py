@@ -6,7 +6,7 @@ their distance from below, and with it the inner product from above. Vectors
 are evaluated in the order of that bound until no other can enter the top k.
 
 Vectors that are null, empty or hold null or non-finite components take no
-part, ties go to the smaller id, repeated vectors are separate candidates, and
+part, those of different lengths are compared over the components both have, ties go to the smaller id, repeated vectors are separate candidates, and
 an empty table gives an empty result.
 """
 
@@ -50,10 +50,15 @@ def _table(pivots: np.ndarray):
     return work
 
 
-def _whole_numbers(batches):
-    for batch in batches:
-        vectors = [np.floor(SCALE * np.array(v, np.float64)).tobytes() for v in batch["embedding"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(vectors, pa.binary())], ["vec_id", "vector"])
+def _whole_numbers(width: int):
+    """Scaled vectors of ``width`` whole components, shorter ones filled up with zeros."""
+
+    def work(batches):
+        for batch in batches:
+            vectors = [np.pad(np.floor(SCALE * np.array(v, np.float64)), (0, width - len(v))).tobytes() for v in batch["embedding"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(vectors, pa.binary())], ["vec_id", "vector"])
+
+    return work
 
 
 def _best_of_block(k: int):
@@ -93,7 +98,8 @@ def top_vectors(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame:
     """The ``k`` best other vectors for each row of ``vectors`` (``vec_id``, ``embedding``) that meets ``is_query``."""
     sound = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     usable = vectors.select("vec_id", "embedding").filter(sound)
-    whole = saved(map_batches(usable, _whole_numbers, "vec_id long, vector binary"), "vectors")
+    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
+    whole = saved(map_batches(usable, _whole_numbers(width), "vec_id long, vector binary"), "vectors")
     pivots = [r["vector"] for r in whole.orderBy(F.xxhash64("vec_id")).select("vector").limit(PIVOTS).collect()]
     if not pivots:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")

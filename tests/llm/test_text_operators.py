@@ -343,3 +343,33 @@ def test_near_vectors(spark, monkeypatch):
     assert [found[1000 + i]["n_links"] for i in range(8)] == [0, 0, 0, 0, 0, 2, 2, 2]
     assert found[1007]["component_id"] == 1005 and len(found) == 908
     assert near_vectors.near_vectors(given.limit(0)).count() == 0
+
+
+def test_clashing_columns_pass_through(spark):
+    # Made-up rows: two near copies, then a document that repeats a passage.
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, passage, 7, "own"), (2, passage + " end", 8, "own"), (3, "start " + passage[:300], 9, "own")]
+    given = spark.createDataFrame(rows, "doc_id long, text string, _row long, spans string")
+    assert {(r["doc_id"], r["_row"]) for r in similar_sets.first_of_each_group(given).collect()} == {(1, 7), (3, 9)}
+    left = passage_dedup.drop_repeats(given)
+    assert left.columns == given.columns and {(r["_row"], r["spans"]) for r in left.collect()} == {(7, "own"), (8, "own"), (9, "own")}
+
+
+def test_address_with_a_long_run_of_zeros(spark):
+    text = "0" * 5000 + "1.1.1.1"
+    row = private_data.find_private_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["n_ip"] == 1 and row["spans"].split(",")[0] == f"ip:0:{len(text)}"
+
+
+@pytest.mark.parametrize("grades", [[], [(1, 0), (2, 0)], [(1, 1)], [(1, 0), (2, 1), (2, 1)]])
+def test_grades_with_few_labels(spark, grades):
+    docs = spark.createDataFrame([(1, "one text"), (2, None), (2, ""), (None, "x")], "doc_id long, text string")
+    model = ordinal.fit_grades(docs, spark.createDataFrame(grades, "doc_id long, grade int"))
+    assert len(ordinal.score_grades(docs, model).collect()) == 4
+    assert ordinal.score_grades(docs.limit(0), model).count() == 0
+
+
+def test_top_vectors_of_different_lengths(spark):
+    rows = [(0, [1.0, 1.0]), (1, [1.0]), (2, [2.0, 0.0, 5.0]), (3, [])]
+    found = top_vectors.top_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0")
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(1, 2, 2 * 1024**2), (2, 1, 1024**2)]

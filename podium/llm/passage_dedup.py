@@ -65,8 +65,20 @@ def _surroundings(batches):
             )
 
 
+def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Spans of the same documents that neither overlap nor touch."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    # Places of one document after those of the one before, with room for negative starts.
+    shift = np.cumsum(np.concatenate(([0], doc[1:] != doc[:-1]))) * (int(end.max(initial=0)) + 2 * CONTEXT)
+    reached = np.maximum.accumulate(end + shift)
+    first = np.flatnonzero(np.concatenate(([True], (start + shift)[1:] > reached[:-1])))
+    last = np.concatenate((first[1:], [len(doc)])) - 1
+    return [doc[first], start[first], (reached - shift)[last]]
+
+
 def _later_places(table: pa.Table) -> pa.RecordBatch:
-    """Spans of all but the first occurrence of each maximal repeat."""
+    """What all but the first occurrence of each maximal repeat cover."""
     doc, at = table["doc_id"].to_numpy(), table["at"].to_numpy() - BEFORE
     contexts = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8).reshape(-1, CONTEXT)
     rows = []
@@ -77,7 +89,7 @@ def _later_places(table: pa.Table) -> pa.RecordBatch:
         first = np.lexsort((starts, docs))[0]
         later = (docs != docs[first]) | (starts != starts[first])
         rows.append(np.stack([docs[later], starts[later], starts[later] + length]))
-    spans = np.unique(np.concatenate(rows, axis=1), axis=1) if rows else np.empty((3, 0), np.int64)
+    spans = _joined(*np.concatenate(rows, axis=1)) if rows else np.empty((3, 0), np.int64)
     return pa.RecordBatch.from_arrays([pa.array(c) for c in spans], ["doc_id", "start", "end"])
 
 

@@ -67,6 +67,8 @@ def _surroundings(batches):
 
 def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
     """Spans of the same documents that neither overlap nor touch."""
+    if not len(doc):
+        return [doc, start, end]
     order = np.lexsort((start, doc))
     doc, start, end = doc[order], start[order], end[order]
     # Places of one document after those of the one before, with room for negative starts.

@@ -373,3 +373,13 @@ def test_top_vectors_of_different_lengths(spark):
     rows = [(0, [1.0, 1.0]), (1, [1.0]), (2, [2.0, 0.0, 5.0]), (3, [])]
     found = top_vectors.top_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0")
     assert [(r["rank"], r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(1, 2, 2 * 1024**2), (2, 1, 1024**2)]
+
+
+def test_joined_spans_cover_the_same_places():
+    rnd = random.Random(6)
+    for n in (0, 1, 5, 200):
+        spans = [(rnd.randrange(4), at := rnd.randrange(-90, 900), at + rnd.randrange(1, 60)) for _ in range(n)]
+        places = lambda rows: {(doc, at) for doc, start, end in rows for at in range(start, end)}
+        joined = np.array(passage_dedup._joined(*np.array(spans, np.int64).reshape(-1, 3).T)).T.tolist()
+        assert places(joined) == places(spans) and sum(end - start for _, start, end in joined) == len(places(spans))
+        assert all(a[0] != b[0] or a[2] < b[1] for a, b in zip(joined, joined[1:]))

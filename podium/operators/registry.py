@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import canonical_name
+from podium.operators.components import connected_components
 from podium.session import checkpoint_root, ship_library
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -80,38 +81,19 @@ def name_edges(registry: DataFrame) -> DataFrame:
     )
 
 
-def connected_ids(registry: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def connected_ids(registry: DataFrame) -> DataFrame:
     """Components of the bipartite graph of deck ids and canonical names.
 
-    Min-label propagation in alternating half-steps (ids take the smallest
-    label among their names, names among their ids) until no id changes. Each
-    round is two aggregations over the edge list; the labels are checkpointed
-    so lineage stays short however many rounds the graph needs. The loop on
-    the driver only reads one count per round. Propagation always converges
-    (within the component diameter), so no round limit is needed.
+    Linking each id to the smallest id under each of its names keeps the
+    components and leaves only ids as nodes, one link per edge however many
+    ids share a name. A chain of n ids then needs about log n rounds.
     """
     checkpoint_root(registry.sparkSession)
     edges = name_edges(registry).checkpoint(eager=True)
-    ids = registry.select("deck_id").distinct()
-    labels = ids.withColumn("cluster_id", F.col("deck_id"))
-    rounds = 0
-    while True:
-        rounds += 1
-        name_labels = (
-            edges.join(labels, on="deck_id").groupBy("name").agg(F.min("cluster_id").alias("_l"))
-        )
-        proposed = edges.join(name_labels, on="name").groupBy("deck_id").agg(F.min("_l").alias("_l"))
-        updated = (
-            labels.join(proposed, on="deck_id", how="left")
-            .select("deck_id", F.least("cluster_id", F.coalesce("_l", "cluster_id")).alias("cluster_id"),
-                    (F.col("_l") < F.col("cluster_id")).alias("_changed"))
-        )
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("deck_id", "cluster_id")
-        if changed == 0:
-            break
+    smallest = edges.groupBy("name").agg(F.min("deck_id").alias("first_id"))
+    components = connected_components(edges.join(smallest, on="name").select("deck_id", "first_id"))
+    labels = registry.select("deck_id").distinct().join(components.withColumnRenamed("node", "deck_id"), on="deck_id", how="left")
+    labels = labels.select("deck_id", F.coalesce("component", "deck_id").alias("cluster_id"))
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_ids"))
     names = (
         edges.join(labels, on="deck_id").select("cluster_id", "name").distinct()

@@ -9,6 +9,7 @@ import pytest
 
 import brute
 from comparing import diff, duck, same_rows
+from podium.operators.registry import connected_ids
 from podium.plans import ingest as I
 from podium.plans import reports as R
 from podium.sources.store import Release
@@ -222,3 +223,11 @@ def test_nightly_run_is_repeatable_and_readable_by_report_jobs(spark, data_root,
     with pytest.raises(RuntimeError):
         I.refresh_store(spark, f"{data_root}/sf0.01", published)
     assert same_rows(read("tournaments_fact"), results) and same_rows(read("performance_report"), first)
+
+
+def test_a_long_chain_of_shared_names_is_one_deck(spark):
+    """Each id shares one name with the next; an id without a name stays alone."""
+    rows = [(i, f"name {j}") for i in range(1000) for j in (i, i + 1)] + [(5000, None)]
+    found = connected_ids(spark.createDataFrame(rows, "deck_id long, deck string")).collect()
+    assert {tuple(r)[1:] for r in found if r["deck_id"] < 1000} == {(0, 1000, 1001)}
+    assert len(found) == 1001 and (5000, 5000, 1, 0) in {tuple(r) for r in found}

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+
+from podium.operators import feed as FD
+from podium.plans import ingest
 from podium.plans import quality as Q
 from podium.plans import reports as R
 
@@ -32,3 +36,14 @@ def test_audit_scans_are_column_pruned(spark, sf001):
     plan = _plan(spark, Q.orphan_results(spark, sf001), "plan_orphans")
     assert "ReadSchema: struct<deck_id:bigint,date:date,loaded_at:timestamp_ntz>" in plan
     assert "ReadSchema: struct<deck_id:bigint>" in plan
+
+
+def test_feed_messages_are_decoded_once_and_a_few_at_a_time(spark, sf001):
+    plan = _plan(spark, ingest.feed_parse_standings(spark, sf001), "plan_feed")
+    assert len(re.findall(r"(?:MapInArrow|EvalPython) \(\d+\)", plan)) == 1, plan
+    messages = pa.RecordBatch.from_pydict({"message_id": range(1000), "payload": ['{"standings": []}'] * 999 + [None]})
+    parts = list(FD._checked_batches([messages]))
+    assert max(p.num_rows for p in parts) <= FD.TOGETHER < 1000
+    found = pa.Table.from_batches(parts).to_pylist()
+    assert [r["message_id"] for r in found] == list(range(1000))
+    assert [r["reason"] for r in found] == [None] * 999 + [FD.NULL_PAYLOAD]

@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 
 from podium.operators import feed as FD
-from podium.plans import ingest
+from podium.plans import cube, ingest
 from podium.plans import quality as Q
 from podium.plans import reports as R
 
@@ -47,3 +47,8 @@ def test_feed_messages_are_decoded_once_and_a_few_at_a_time(spark, sf001):
     found = pa.Table.from_batches(parts).to_pylist()
     assert [r["message_id"] for r in found] == list(range(1000))
     assert [r["reason"] for r in found] == [None] * 999 + [FD.NULL_PAYLOAD]
+
+
+def test_cube_does_not_multiply_results_before_they_travel(spark, sf001):
+    plan = _plan(spark, cube.color_conversion_cube(spark, sf001), "plan_cube")
+    assert "Expand" not in plan, plan

@@ -31,14 +31,16 @@ def deck_switch_flows(spark: SparkSession, root: str) -> DataFrame:
     A player who is listed with several labels in one event is left out of it, as nobody can tell which one was played.
     """
     fact = scan_table(spark, root, "tournaments_fact").select("deck_id", "tournament_id", trimmed_identity("player").alias("player"))
-    fact = fact.where("deck_id is not null and tournament_id is not null and player is not null").distinct()
+    fact = fact.where("deck_id is not null and tournament_id is not null and player is not null")
     decks = scan_table(spark, root, "decks_dim").where("deck is not null").select("deck_id", lower_label("deck").alias("label"))
     dates = scan_table(spark, root, "tournaments").groupBy("tournament_id").agg(F.min("date").alias("date"))
-    played = fact.join(decks, "deck_id").groupBy("player", "tournament_id").agg(F.min("label").alias("label"), F.max("label").alias("other"))
-    played = played.where("label = other").join(dates, "tournament_id")
+    # All results of a player are brought together once, for the steps up to the player's own moves.
+    results = fact.join(decks, "deck_id").drop("deck_id").join(dates, "tournament_id").repartition("player")
+    played = results.groupBy("player", "tournament_id").agg(
+        F.min("label").alias("label"), F.max("label").alias("other"), F.min("date").alias("date")
+    ).where("label = other")
     after = F.lead("label").over(Window.partitionBy("player").orderBy(F.asc_nulls_first("date"), "tournament_id"))
     moves = played.select("player", F.col("label").alias("from_label"), after.alias("to_label")).where("to_label is not null")
-    # Per player first, so that the players of a frequent move are counted in every task.
     per_player = moves.groupBy("from_label", "to_label", "player").agg(F.count("*").alias("moves"))
     flows = per_player.groupBy("from_label", "to_label").agg(F.sum("moves").alias("moves"), F.count("*").alias("players"))
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_label"))

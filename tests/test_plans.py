@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 
 from podium.operators import feed as FD
-from podium.plans import cube, ingest
+from podium.plans import cube, flows, ingest
 from podium.plans import quality as Q
 from podium.plans import reports as R
 
@@ -52,3 +52,8 @@ def test_feed_messages_are_decoded_once_and_a_few_at_a_time(spark, sf001):
 def test_cube_does_not_multiply_results_before_they_travel(spark, sf001):
     plan = _plan(spark, cube.color_conversion_cube(spark, sf001), "plan_cube")
     assert "Expand" not in plan, plan
+
+
+def test_flows_bring_the_results_of_a_player_together_once(spark, sf001):
+    plan = _plan(spark, flows.deck_switch_flows(spark, sf001), "plan_flows")
+    assert len(re.findall(r"Arguments: hashpartitioning\([^)]*player", plan)) == 1, plan

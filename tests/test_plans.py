@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 
 from podium.operators import feed as FD
-from podium.plans import cube, flows, ingest
+from podium.plans import cube, flows, ingest, models
 from podium.plans import quality as Q
 from podium.plans import reports as R
 
@@ -57,3 +57,14 @@ def test_cube_does_not_multiply_results_before_they_travel(spark, sf001):
 def test_flows_bring_the_results_of_a_player_together_once(spark, sf001):
     plan = _plan(spark, flows.deck_switch_flows(spark, sf001), "plan_flows")
     assert len(re.findall(r"Arguments: hashpartitioning\([^)]*player", plan)) == 1, plan
+
+
+def test_finish_model_scores_from_written_features(spark, tmp_path):
+    results = [(d, 1 + (e + d) % 8, f"20{20 + e // 12}-{1 + e % 12:02d}-05", e, f"player {(e * d) % 7}") for e in range(30) for d in range(8)]
+    fact = spark.createDataFrame(results, "deck_id long, position int, date string, tournament_id long, player string")
+    fact.withColumn("date", fact["date"].cast("date")).write.parquet(f"{tmp_path}/tournaments_fact.parquet")
+    spark.createDataFrame([(d, f"Deck {d}") for d in range(8)], "deck_id long, deck string").write.parquet(f"{tmp_path}/decks_dim.parquet")
+    scored = models.top4_finish_model(spark, str(tmp_path))
+    assert scored.count() == 12 * 8
+    plan = _plan(spark, scored, "plan_finish")
+    assert "Join" not in plan and "Exchange" not in plan, plan

@@ -1,6 +1,6 @@
-"""Who finished above whom: pairwise outcomes within events, and Bradley-Terry strengths.
+"""Who finished above whom: pairwise outcomes within events.
 
-Pair counts. Results are first reduced to one record per (event, entity)
+Results are first reduced to one record per (event, entity)
 holding the entity's positions in that event as a sorted histogram of
 (position, rows). Entities then meet pairwise inside each event — the pair
 table has one row per pair of *distinct entities present in an event*, not per
@@ -8,13 +8,6 @@ pair of results, so a deck that fills half of an event still contributes one
 record to it. For each meeting, the number of result pairs where one side
 finished above the other is read off the two histograms with higher-order
 functions, and pairs are summed over events with a partial aggregate.
-
-Strengths. The Bradley-Terry model gives entity ``i`` the probability
-``s_i / (s_i + s_j)`` of finishing above ``j``. Each entity also gets one win
-and one loss against a fixed pseudo-entity of strength 1, which makes the
-maximum-likelihood strengths unique and pins their scale. They are found by a
-fixed-point iteration (see ``bradley_terry``), each step a join of the pair
-table with the current strengths and an aggregation.
 """
 
 from __future__ import annotations
@@ -71,123 +64,3 @@ def pair_outcomes(counts: DataFrame, entity: str, segments: list[str] | None = N
         F.sum(F.col("meetings") - F.col("a_above") - F.col("level")).alias("b_above"),
         F.sum("level").alias("level"),
     )
-
-
-def directed_comparisons(outcomes: DataFrame, segments: list[str] | None = None) -> DataFrame:
-    """Both directions of each pair: (segments, i, j, comparisons n_ij, wins of i over j)."""
-    segments = list(segments or [])
-    decided = outcomes.where((F.col("a_above") + F.col("b_above")) > 0)
-    n = F.col("a_above") + F.col("b_above")
-    forward = decided.select(*segments, F.col("a").alias("i"), F.col("b").alias("j"), n.alias("n"),
-                             F.col("a_above").alias("w"))
-    backward = decided.select(*segments, F.col("b").alias("i"), F.col("a").alias("j"), n.alias("n"),
-                              F.col("b_above").alias("w"))
-    return forward.unionByName(backward)
-
-
-def _rescale(raw: DataFrame, segments: list[str], last_step: float = 1e-6) -> tuple[DataFrame, float | None]:
-    """``raw`` with the scale exponent ``_u`` of its segment, and the largest log move.
-
-    Real comparisons depend only on strength ratios, so each segment's overall
-    scale is set by its pseudo games alone: ``u = log c`` is the root of
-    ``sum_i (1 - c s_i) / (1 + c s_i)`` over the segment, found by Newton steps
-    that each read one aggregate per segment of ``raw`` (columns ``s`` new,
-    ``s_i`` old). Only one number per segment (a calendar quarter, say)
-    reaches the driver per step. Newton's method converges quadratically on
-    this smooth, monotone equation, so once a step is below ``last_step`` the
-    error left after it is of order ``last_step`` squared and no further pass
-    is needed.
-    """
-    spark = raw.sparkSession
-    schema = ", ".join([f"`{c}` {raw.schema[c].dataType.simpleString()}" for c in segments] + ["_u double"])
-    keys = raw.select(*segments).distinct().collect() if segments else [()]
-    exponents = {tuple(k): 0.0 for k in keys}
-    while True:
-        table = spark.createDataFrame([(*k, u) for k, u in exponents.items()], schema)
-        with_u = _with_exponent(raw, table, segments, exponents)
-        x = F.exp(F.col("_u")) * F.col("s")
-        rows = with_u.groupBy(*segments).agg(
-            F.sum((1 - x) / (1 + x)).alias("f"),
-            F.sum(-2 * x / ((1 + x) * (1 + x))).alias("df"),
-            F.max(F.abs(F.log(x / F.col("s_i")))).alias("moved"),
-        ).collect()
-        largest_step, moved = 0.0, None
-        for r in rows:
-            key = tuple(r[c] for c in segments)
-            step = r["f"] / r["df"] if r["df"] else 0.0
-            exponents[key] -= step
-            largest_step = max(largest_step, abs(step))
-            moved = r["moved"] if moved is None else max(moved, r["moved"])
-        if largest_step <= last_step:
-            table = spark.createDataFrame([(*k, u) for k, u in exponents.items()], schema)
-            return _with_exponent(raw, table, segments, exponents), moved
-
-
-def _with_exponent(raw: DataFrame, table: DataFrame, segments: list[str], exponents: dict) -> DataFrame:
-    """``raw`` with its segment's scale exponent ``_u`` (a literal without segments)."""
-    if not segments:
-        return raw.withColumn("_u", F.lit(exponents[()]))
-    return raw.join(F.broadcast(table), on=segments, how="inner")
-
-
-def bradley_terry(
-    comparisons: DataFrame, work: str, tolerance: float = 1e-10, segments: list[str] | None = None
-) -> DataFrame:
-    """Maximum-likelihood strengths from directed comparisons; returns (segments, i, rating, comparisons, wins).
-
-    ``comparisons`` holds (segments..., i, j, n, w): n decided comparisons
-    between i and j, w of them won by i. Each segment (say, a calendar
-    quarter) is fitted on its own. ``rating`` is the natural log of the
-    strength.
-
-    Each step applies Newman's fixed-point update (Newman, "Efficient
-    computation of rankings from pairwise comparisons", JMLR 2023),
-    ``s_i <- sum_j w_ij s_j/(s_i+s_j) / sum_j w_ji/(s_i+s_j)``, with the pseudo
-    games included, then moves each segment's strengths by the common factor
-    that is optimal for its pseudo games (the one direction the update barely
-    corrects). The maximum is unique, so iterating until no log strength
-    moves by more than ``tolerance`` finds it, in a few dozen steps. Each
-    step writes the updated strengths to ``work`` once, which bounds lineage
-    and keeps planning cheap however many steps are taken.
-    """
-    segments = list(segments or [])
-    spark = comparisons.sparkSession
-    edges_path, totals_path = f"{work}/edges", f"{work}/totals"
-    comparisons.select(
-        *segments, "i", "j",
-        F.col("w").cast("double").alias("w_ij"), (F.col("n") - F.col("w")).cast("double").alias("w_ji"),
-    ).write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    edges.groupBy(*segments, "i").agg(
-        F.sum(F.col("w_ij") + F.col("w_ji")).cast("long").alias("comparisons"), F.sum("w_ij").cast("long").alias("wins")
-    ).write.mode("overwrite").parquet(totals_path)
-    totals = spark.read.parquet(totals_path)
-    strengths = totals.select(*segments, "i", F.lit(1.0).alias("s"))
-    step_no = 0
-    while True:
-        step_no += 1
-        sj = strengths.select(*segments, F.col("i").alias("j"), F.col("s").alias("s_j"))
-        si = strengths.select(*segments, "i", F.col("s").alias("s_i"))
-        pair_sum = F.col("s_i") + F.col("s_j")
-        sums = (
-            edges.join(sj, on=[*segments, "j"]).join(si, on=[*segments, "i"])
-            .groupBy(*segments, "i")
-            .agg(
-                F.sum(F.col("w_ij") * F.col("s_j") / pair_sum).alias("_num"),
-                F.sum(F.col("w_ji") / pair_sum).alias("_den"),
-            )
-        )
-        pseudo = F.lit(1.0) / (F.col("s_i") + 1.0)
-        raw_path = f"{work}/step-{step_no}"
-        si.join(sums, on=[*segments, "i"], how="left").select(
-            *segments, "i", "s_i",
-            ((F.coalesce("_num", F.lit(0.0)) + pseudo) / (F.coalesce("_den", F.lit(0.0)) + pseudo)).alias("s"),
-        ).write.mode("overwrite").parquet(raw_path)
-        raw = spark.read.parquet(raw_path)
-        scaled, moved = _rescale(raw, segments)
-        strengths = scaled.select(*segments, "i", (F.col("s") * F.exp(F.col("_u"))).alias("s"))
-        if moved is None or moved <= tolerance:
-            break
-    return strengths.join(totals, on=[*segments, "i"]).select(
-        *segments, "i", F.log("s").alias("rating"), "comparisons", "wins"
-    )

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.session import deal_rows
+
 
 def event_profiles(counts: DataFrame, entity: str, segments: list[str] | None = None) -> DataFrame:
     """Per (segments, event, entity): total rows and the sorted (position, rows) histogram.
@@ -39,14 +41,16 @@ def _pairs_where(left: str, right: str, relation: str) -> F.Column:
     )
 
 
-def pair_outcomes(counts: DataFrame, entity: str, segments: list[str] | None = None) -> DataFrame:
+def pair_outcomes(counts: DataFrame, entity: str, rows: int, segments: list[str] | None = None) -> DataFrame:
     """Per (segments, entity pair a < b): meetings, a above, b above, level.
 
     ``counts`` (see ``event_profiles``) must cover only results with a
-    non-null event, position and entity.
+    non-null event, position and entity. ``rows`` says about how many results
+    there are: events are dealt over tasks by it, so that each task sums up
+    the pairs of a limited number of results.
     """
     segments = list(segments or [])
-    profiles = event_profiles(counts, entity, segments)
+    profiles = event_profiles(deal_rows(counts, rows, *segments, "tournament_id"), entity, segments)
     a = profiles.select(*segments, "tournament_id", F.col(entity).alias("a"), F.col("rows").alias("a_rows"),
                         F.col("places").alias("a_places"))
     b = profiles.select(*segments, "tournament_id", F.col(entity).alias("b"), F.col("rows").alias("b_rows"),

@@ -6,8 +6,9 @@ import re
 
 import pyarrow as pa
 
+from podium import session
 from podium.operators import feed as FD
-from podium.plans import cube, flows, ingest, models
+from podium.plans import cube, flows, ingest, models, ratings
 from podium.plans import quality as Q
 from podium.plans import reports as R
 
@@ -68,3 +69,11 @@ def test_finish_model_scores_from_written_features(spark, tmp_path):
     assert scored.count() == 12 * 8
     plan = _plan(spark, scored, "plan_finish")
     assert "Join" not in plan and "Exchange" not in plan, plan
+
+
+def test_matchups_take_more_tasks_for_more_results(spark, sf001, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    tasks = -(-spark.read.parquet(f"{sf001}/tournaments_fact.parquet").count() // 1000)
+    plan = _plan(spark, ratings.deck_matchup_matrix(spark, sf001), "plan_matchups")
+    assert re.search(rf"hashpartitioning\(tournament_id#\d+L?, {tasks}\), REPARTITION_BY_NUM", plan), plan
+    assert re.search(rf"hashpartitioning\(tournament_id#\d+L?, deck_id#\d+L?, position#\d+, {tasks}\)", plan), plan

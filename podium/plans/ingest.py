@@ -19,7 +19,7 @@ from podium.operators import feed as FD
 from podium.operators import registry as RG
 from podium.operators import stats as S
 from podium.operators.points import quadrant_thresholds, scatter_points
-from podium.session import work_dir
+from podium.session import deal_rows, work_dir
 from podium.sources import store
 from podium.sources.tables import is_empty, require_columns, scan_table, scan_tables, table_path
 
@@ -161,7 +161,8 @@ FROM tournaments_fact GROUP BY ALL
 def compact_results(fact: DataFrame, release: store.Release) -> DataFrame:
     """Write the results without re-scraped copies (earliest load kept) to ``release``; return them."""
     keys = [c for c in FACT_COLUMNS if c != "loaded_at"]
-    return release.write(FACT, fact.groupBy(*keys).agg(F.min("loaded_at").alias("loaded_at")).select(*FACT_COLUMNS))
+    dealt = deal_rows(fact, fact.count(), *keys)
+    return release.write(FACT, dealt.groupBy(*keys).agg(F.min("loaded_at").alias("loaded_at")).select(*FACT_COLUMNS))
 
 
 def fact_dedup_compaction(spark: SparkSession, root: str) -> DataFrame:

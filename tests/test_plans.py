@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pyarrow as pa
 
@@ -11,6 +12,7 @@ from podium.operators import feed as FD
 from podium.plans import cube, flows, ingest, models, ratings
 from podium.plans import quality as Q
 from podium.plans import reports as R
+from podium.sources.store import Release
 
 
 def _plan(spark, df, view: str) -> str:
@@ -71,6 +73,19 @@ def test_finish_model_scores_from_written_features(spark, tmp_path):
     assert "Join" not in plan and "Exchange" not in plan, plan
 
 
+def test_compaction_takes_more_tasks_for_more_results(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    day = datetime(2024, 5, 5)
+    fact = spark.createDataFrame(
+        [(deck, 1, day.date(), deck % 7, "A", 1, 0, 0, day) for deck in range(4000)],
+        "deck_id long, position int, date date, tournament_id long, player string, wins int, losses int, draws int, loaded_at timestamp",
+    )
+    compacted = ingest.compact_results(fact, Release(spark, str(tmp_path)))
+    files = compacted.groupBy("_metadata.file_path").count().collect()
+    assert sum(f["count"] for f in files) == 4000
+    assert max(f["count"] for f in files) < 200
+
+
 def test_matchups_take_more_tasks_for_more_results(spark, sf001, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
     tasks = -(-spark.read.parquet(f"{sf001}/tournaments_fact.parquet").count() // 1000)
